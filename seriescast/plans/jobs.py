@@ -145,8 +145,28 @@ def approx_feeds_per_symbol(spark, root):
 # Daily series -----------------------------------------------------------------
 
 
+def run_upsert(
+    spark: SparkSession,
+    quote_rows: DataFrame,
+    quote_batches: DataFrame,
+    instruments: DataFrame,
+    store_path: str,
+) -> DataFrame:
+    """Merge delivered quote lines into the stored daily series at ``store_path``.
+
+    New days are inserted, days with a later line replaced, and the positions
+    of touched series renumbered; merging the same files again changes
+    nothing. Returns the stored table.
+    """
+    from seriescast.streaming.jobs import daily_store, merge_into_daily
+
+    store = daily_store(store_path)
+    merge_into_daily(spark, store, cleaning.clean_lines(quote_rows, quote_batches, instruments))
+    return store.read(spark).select(*series.DAILY_COLUMNS, "idx")
+
+
 def upsert_clean_series(spark, root):
-    return series.upsert_clean_series(*Tables(spark, root).quotes())
+    return run_upsert(spark, *Tables(spark, root).quotes(), f"{work_dir(spark, 'upsert')}/daily")
 
 
 def index_series(spark, root):
