@@ -23,8 +23,11 @@ def _col(c) -> Column:
 
 
 def canonical_symbol(c) -> Column:
-    """Symbol with surrounding spaces (U+0020) removed and letters upper-cased."""
-    return F.upper(F.btrim(_col(c), F.lit(" ")))
+    """Symbol with surrounding spaces (U+0020) removed and letters upper-cased.
+
+    Spark's ``trim`` removes only the space character U+0020.
+    """
+    return F.upper(F.trim(_col(c)))
 
 
 def parse_date(c, strict: bool = False) -> Column:
@@ -42,7 +45,7 @@ def parse_date(c, strict: bool = False) -> Column:
 def parse_number(c, strict: bool = False) -> Column:
     """Comma-grouped decimal text to double; the text ``NaN`` gives NaN, other text null."""
     text = _col(c)
-    bare = F.regexp_replace(text, ",", "")
+    bare = F.translate(text, ",", "")
     parsed = F.when(text == F.lit("NaN"), F.lit(float("nan"))).when(
         bare.rlike(DECIMAL_SHAPE), bare.cast("double")
     )
@@ -56,7 +59,7 @@ def parse_number(c, strict: bool = False) -> Column:
 
 def parse_percent(c) -> Column:
     """Change text such as ``-0.23%``: surrounding spaces and one trailing ``%`` removed."""
-    bare = F.regexp_replace(F.btrim(_col(c), F.lit(" ")), "%$", "")
+    bare = F.regexp_replace(F.trim(_col(c)), "%$", "")
     return F.when(bare.rlike(DECIMAL_SHAPE), bare.cast("double"))
 
 

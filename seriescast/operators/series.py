@@ -38,13 +38,16 @@ DELIVERY_ORDER = ("received_at", "batch_id", "line_no", "row_id")
 DAILY_COLUMNS = (*SERIES_KEYS, "time", *PRICE_COLUMNS, "batch_id")
 
 
-def latest_per_day(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def latest_per_day(
+    lines: DataFrame, extra: Sequence[str] = (), values: Sequence[str] = PRICE_COLUMNS
+) -> DataFrame:
     """One row per ``(source_id, symbol, time)``: the latest-delivered line's values.
 
     ``lines`` needs the delivery-order columns. The winner keeps its price even
-    when that price is null or NaN.
+    when that price is null or NaN. Only ``values`` (and ``extra``) are carried,
+    so a query that needs the closing price alone never parses the others.
     """
-    payload = [*DELIVERY_ORDER, "kind", *PRICE_COLUMNS, *extra]
+    payload = [*DELIVERY_ORDER, "kind", *values, *extra]
     winner = F.max(F.struct(*[F.col(c) for c in payload])).alias("_w")
     agg = lines.groupBy(*SERIES_KEYS, "time").agg(winner)
     return agg.select(*SERIES_KEYS, "time", *[F.col(f"_w.{c}").alias(c) for c in payload])
@@ -61,10 +64,11 @@ def daily_series(
     quote_batches: DataFrame,
     instruments: DataFrame,
     extra: Sequence[str] = (),
+    values: Sequence[str] = PRICE_COLUMNS,
 ) -> DataFrame:
     """The indexed daily series with delivery columns (``received_at``, ``line_no``, ...)."""
     lines = clean_lines(quote_rows, quote_batches, instruments, keep=extra)
-    return index_by_time(latest_per_day(lines, extra))
+    return index_by_time(latest_per_day(lines, extra, values))
 
 
 def upsert_clean_series(

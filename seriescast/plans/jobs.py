@@ -47,8 +47,13 @@ def _daily(t: Tables, extra=()) -> DataFrame:
     return series.daily_series(*t.quotes(), extra=extra)
 
 
+def _closing(t: Tables) -> DataFrame:
+    """The daily series with the closing price only (no open, high or low parsed)."""
+    return series.daily_series(*t.quotes(), values=("price",))
+
+
 def _frame(t: Tables, fit_on: str = "all") -> DataFrame:
-    return samples.sample_frame(_daily(t), fit_on=fit_on)
+    return samples.sample_frame(_closing(t), fit_on=fit_on)
 
 
 def _samples(t: Tables) -> DataFrame:
@@ -113,11 +118,13 @@ def run_ingest(
     ``{out}/clean_lines`` (the audit goes to ``{out}/audit``, failing lines
     to ``{out}/quarantine``).
     """
-    kept = quote_rows.drop(*cleaning.DROPPED_RAW_COLUMNS)
+    kept = quote_rows.drop(*cleaning.DROPPED_RAW_COLUMNS).persist()
     write_table(cleaning.quote_audit_report(kept, instruments), f"{out}/audit")
     write_table(cleaning.quarantine_bad_quotes(kept, instruments), f"{out}/quarantine")
     clean = series.ingest_lines(kept, quote_batches, instruments)
-    return write_and_read_back(clean, f"{out}/clean_lines")
+    stored = write_and_read_back(clean, f"{out}/clean_lines")
+    kept.unpersist()
+    return stored
 
 
 def ingest_quotes(spark, root):
@@ -180,15 +187,15 @@ def clean_series_roundtrip(spark, root):
 
 
 def yearly_row_counts(spark, root):
-    return series.yearly_row_counts(_daily(Tables(spark, root)))
+    return series.yearly_row_counts(_closing(Tables(spark, root)))
 
 
 def feed_coverage(spark, root):
-    return series.feed_coverage(_daily(Tables(spark, root)))
+    return series.feed_coverage(_closing(Tables(spark, root)))
 
 
 def series_calendar_gaps(spark, root):
-    return series.series_calendar_gaps(_daily(Tables(spark, root)))
+    return series.series_calendar_gaps(_closing(Tables(spark, root)))
 
 
 def ohlc_consistency_check(spark, root):
@@ -200,7 +207,7 @@ def change_pct_check(spark, root):
 
 
 def cross_source_price_spread(spark, root):
-    return series.cross_source_price_spread(_daily(Tables(spark, root)))
+    return series.cross_source_price_spread(_closing(Tables(spark, root)))
 
 
 def preview_series(spark, root):
@@ -208,39 +215,39 @@ def preview_series(spark, root):
 
 
 def approx_price_quantiles(spark, root):
-    return approx.approx_price_quantiles(_daily(Tables(spark, root)))
+    return approx.approx_price_quantiles(_closing(Tables(spark, root)))
 
 
 # Holdout, scaling and samples -------------------------------------------------
 
 
 def holdout_size(spark, root):
-    return samples.holdout_size(_daily(Tables(spark, root)))
+    return samples.holdout_size(_closing(Tables(spark, root)))
 
 
 def split_tail(spark, root):
-    return samples.split_tail(_daily(Tables(spark, root)))
+    return samples.split_tail(_closing(Tables(spark, root)))
 
 
 def holdout_with_context(spark, root):
-    return samples.holdout_with_context(samples.with_split(_daily(Tables(spark, root))))
+    return samples.holdout_with_context(samples.with_split(_closing(Tables(spark, root))))
 
 
 def minmax_stats(spark, root):
-    return samples.minmax_stats(_daily(Tables(spark, root)))
+    return samples.minmax_stats(_closing(Tables(spark, root)))
 
 
 def minmax_stats_train_only(spark, root):
-    split = samples.with_split(_daily(Tables(spark, root)))
+    split = samples.with_split(_closing(Tables(spark, root)))
     return samples.minmax_stats(split, train_only=True)
 
 
 def scale_prices(spark, root):
-    return samples.scale_prices(_daily(Tables(spark, root)))
+    return samples.scale_prices(_closing(Tables(spark, root)))
 
 
 def unscale_prices(spark, root):
-    scaled = samples.with_scaling(samples.with_split(_daily(Tables(spark, root))))
+    scaled = samples.with_scaling(samples.with_split(_closing(Tables(spark, root))))
     return samples.unscale_prices(scaled)
 
 
@@ -261,17 +268,19 @@ def run_prepare(daily: DataFrame, out: str) -> DataFrame:
 
     Returns the sample table as stored at ``{out}/samples``.
     """
+    daily = daily.persist()
     frame = samples.sample_frame(daily)
     stored = write_and_read_back(samples.prepared_samples(frame), f"{out}/samples")
     stats = samples.minmax_stats(daily).select(*SERIES_KEYS, "lo", "hi", "n_used")
     write_table(stats, f"{out}/scaling")
+    daily.unpersist()
     counts = stored.groupBy(*SERIES_KEYS, "role").agg(F.count(F.lit(1)).alias("n_samples"))
     write_table(counts, f"{out}/sample_counts")
     return stored
 
 
 def prepare_samples(spark, root):
-    return run_prepare(_daily(Tables(spark, root)), work_dir(spark, "prepare"))
+    return run_prepare(_closing(Tables(spark, root)), work_dir(spark, "prepare"))
 
 
 def holdout_summary(spark, root):
@@ -279,7 +288,7 @@ def holdout_summary(spark, root):
 
 
 def price_history_table(spark, root):
-    return samples.price_history_table(samples.with_split(_daily(Tables(spark, root))))
+    return samples.price_history_table(samples.with_split(_closing(Tables(spark, root))))
 
 
 # Linear forecasters -------------------------------------------------------------
@@ -310,7 +319,7 @@ def holdout_linear_forecast(spark, root):
 
 
 def _scored(t: Tables) -> DataFrame:
-    return forecasts.scored_forecasts(t.forecasts, _daily(t))
+    return forecasts.scored_forecasts(t.forecasts, _closing(t))
 
 
 def forecast_metrics(spark, root):
@@ -382,7 +391,7 @@ def _trained(spark, root):
     if key not in _TRAINED:
         t = Tables(spark, root)
         out = work_dir(spark, "forecaster")
-        daily = write_and_read_back(_daily(t), f"{out}/daily_series")
+        daily = write_and_read_back(_closing(t), f"{out}/daily_series")
         stored_samples = run_prepare(daily, f"{out}/prepared")
         models = forecaster.train_per_series(stored_samples, f"{out}/training")
         stats = samples.minmax_stats(daily)
@@ -489,7 +498,7 @@ def fit_shared_forecaster(spark, root):
     from seriescast.models import forecaster
 
     out = work_dir(spark, "shared")
-    stored = run_prepare(_daily(Tables(spark, root)), f"{out}/prepared")
+    stored = run_prepare(_closing(Tables(spark, root)), f"{out}/prepared")
     params, history = forecaster.train_shared(stored, f"{out}/training")
     model = spark.createDataFrame(
         forecaster.shared_weights_rows(params), "layer int, role string, shape array<int>, "
