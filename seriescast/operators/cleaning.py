@@ -83,29 +83,61 @@ def clean_lines(
     return with_batch(lines, quote_batches)
 
 
-def quarantine_reasons(quote_rows: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Every raw line with ``reason``: the first check it fails, or null when it passes."""
-    known = known_symbols(instruments).withColumn("known", F.lit(True))
-    raw = quote_rows.withColumn("_canonical", canonical_symbol("symbol"))
-    raw = raw.join(known.withColumnRenamed("symbol", "_canonical"), "_canonical", "left")
+def classify_lines(quote_rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Every raw line with its parsed values, ``known`` and ``reason`` (the first check
+    it fails, or null when it passes).
+
+    Raw columns are kept as they are; ``canonical`` is the canonical symbol.
+    One pass computes everything the cleaning job needs from a line.
+    """
+    known = known_symbols(instruments).select(
+        F.col("symbol").alias("canonical"), F.lit(True).alias("known")
+    )
+    raw = quote_rows.withColumn("canonical", canonical_symbol("symbol")).join(
+        known, "canonical", "left"
+    )
     date_text, price_text = F.col("date_text"), F.col("price_text")
-    time = parse_date(date_text)
-    price = parse_number(price_text)
+    raw = raw.withColumns(
+        {
+            "known": F.coalesce(F.col("known"), F.lit(False)),
+            "time": parse_date(date_text),
+            **{c: parse_number(TEXT_OF[c]) for c in PRICE_COLUMNS},
+        }
+    )
     date_absent = date_text.isNull() | (date_text == "")
     price_absent = price_text.isNull() | (price_text == "")
+    price = F.col("price")
     reason = (
-        F.when(F.col("known").isNull(), F.lit("unknown_symbol"))
-        .when(~date_absent & time.isNull(), F.lit("bad_date"))
+        F.when(~F.col("known"), F.lit("unknown_symbol"))
+        .when(~date_absent & F.col("time").isNull(), F.lit("bad_date"))
         .when(date_absent, F.lit("missing_date"))
         .when(~price_absent & price.isNull(), F.lit("bad_price"))
         .when(price_absent | F.isnan(price), F.lit("missing_price"))
     )
-    return raw.withColumn("reason", reason).drop("_canonical", "known")
+    return raw.withColumn("reason", reason)
 
 
-def quarantine_bad_quotes(quote_rows: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Lines the cleaning job cannot use, each with the first reason it fails."""
-    return quarantine_reasons(quote_rows, instruments).filter(F.col("reason").isNotNull()).select(
+def quarantine_reasons(quote_rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Every raw line with ``reason``: the first check it fails, or null when it passes."""
+    return classify_lines(quote_rows, instruments)
+
+
+def known_from_classified(classified: DataFrame) -> DataFrame:
+    """Parsed lines of known instruments from :func:`classify_lines`, null times included."""
+    return classified.filter("known").select(
+        "row_id",
+        "batch_id",
+        "line_no",
+        "source_id",
+        F.col("canonical").alias("symbol"),
+        "time",
+        *PRICE_COLUMNS,
+    )
+
+
+def quarantine_from_classified(classified: DataFrame) -> DataFrame:
+    """Failing lines from :func:`classify_lines`, raw columns and reason."""
+    return classified.filter(F.col("reason").isNotNull()).select(
         "row_id",
         "batch_id",
         "line_no",
@@ -117,6 +149,11 @@ def quarantine_bad_quotes(quote_rows: DataFrame, instruments: DataFrame) -> Data
     )
 
 
+def quarantine_bad_quotes(quote_rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Lines the cleaning job cannot use, each with the first reason it fails."""
+    return quarantine_from_classified(classify_lines(quote_rows, instruments))
+
+
 def validate_batches(
     quote_batches: DataFrame, quote_rows: DataFrame, instruments: DataFrame
 ) -> DataFrame:
@@ -172,9 +209,14 @@ def quote_audit_report(quote_rows: DataFrame, instruments: DataFrame) -> DataFra
     Two aggregations, both with map-side partial aggregation: lines collapse
     to distinct data tuples first, then tuples to series.
     """
+    return audit_of_lines(known_lines(quote_rows, instruments))
+
+
+def audit_of_lines(known: DataFrame) -> DataFrame:
+    """The audit of :func:`quote_audit_report` over already parsed known lines."""
     tuple_keys = ["time", *PRICE_COLUMNS]
     tuples = (
-        known_lines(quote_rows, instruments)
+        known
         .groupBy(*SERIES_KEYS, *tuple_keys)
         .agg(F.count(F.lit(1)).alias("c"))
     )

@@ -121,7 +121,11 @@ def ingest_lines(
     Repeated lines are all kept; ``idx`` orders each series by time, then
     arrival, file and line number.
     """
-    lines = clean_lines(quote_rows, quote_batches, instruments)
+    return index_lines(clean_lines(quote_rows, quote_batches, instruments))
+
+
+def index_lines(lines: DataFrame) -> DataFrame:
+    """Clean lines numbered per series by time, then arrival, file and line number."""
     indexed = sequence_index(lines, SERIES_KEYS, "time", DELIVERY_ORDER)
     return indexed.select(*SERIES_KEYS, "time", *PRICE_COLUMNS, "idx")
 

@@ -59,6 +59,7 @@ QUERIES = (
     "fit_linear_one_lag",
     "predict_next",
     "last_value_baseline",
+    "scored_forecasts",
     "forecast_metrics",
     "metrics_by_symbol",
     "best_model_per_series",

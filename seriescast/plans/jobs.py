@@ -118,12 +118,14 @@ def run_ingest(
     ``{out}/clean_lines`` (the audit goes to ``{out}/audit``, failing lines
     to ``{out}/quarantine``).
     """
-    kept = quote_rows.drop(*cleaning.DROPPED_RAW_COLUMNS).persist()
-    write_table(cleaning.quote_audit_report(kept, instruments), f"{out}/audit")
-    write_table(cleaning.quarantine_bad_quotes(kept, instruments), f"{out}/quarantine")
-    clean = series.ingest_lines(kept, quote_batches, instruments)
-    stored = write_and_read_back(clean, f"{out}/clean_lines")
-    kept.unpersist()
+    kept = quote_rows.drop(*cleaning.DROPPED_RAW_COLUMNS)
+    classified = cleaning.classify_lines(kept, instruments).persist()
+    known = cleaning.known_from_classified(classified)
+    write_table(cleaning.audit_of_lines(known), f"{out}/audit")
+    write_table(cleaning.quarantine_from_classified(classified), f"{out}/quarantine")
+    clean = cleaning.with_batch(known.filter(F.col("time").isNotNull()), quote_batches)
+    stored = write_and_read_back(series.index_lines(clean), f"{out}/clean_lines")
+    classified.unpersist()
     return stored
 
 
@@ -343,6 +345,7 @@ def approx_error_quantiles(spark, root):
 
 
 def scored_forecasts(spark, root):
+    """Stored forecasts in force with a usable actual price, and their errors."""
     return _scored(Tables(spark, root))
 
 
