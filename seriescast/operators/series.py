@@ -74,7 +74,7 @@ def daily_series(
 def upsert_clean_series(
     quote_rows: DataFrame, quote_batches: DataFrame, instruments: DataFrame
 ) -> DataFrame:
-    """Merge all delivered files into the daily series (contract columns)."""
+    """Merge all delivered files into the daily series (published columns and idx)."""
     return daily_series(quote_rows, quote_batches, instruments).select(*DAILY_COLUMNS, "idx")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the relational queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the relational queries return.
 
 Each ``<name>.sql`` file computes the query of the same name over the raw
 tables, registered as views under their table names. It is an independent
@@ -17,7 +17,7 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
-# Queries with a reference statement (the other .sql files are shared parts).
+# Queries with an expected-result statement (the other .sql files are shared parts).
 QUERIES = (
     "raw_table_profile",
     "raw_quote_preview",
@@ -118,5 +118,5 @@ def load(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL of every query that has one."""
+    """Expected-result SQL of every query that has one."""
     return {name: load(name) for name in QUERIES}
