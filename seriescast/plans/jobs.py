@@ -386,11 +386,15 @@ def training_runs_summary(spark, root):
 _TRAINED: dict = {}
 
 
+def _checkpoint_base(spark) -> str:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def _trained(spark, root):
     """Stored samples, per-series models and the saved-and-reloaded weights."""
     from seriescast.models import forecaster
 
-    key = (id(spark), root)
+    key = (_checkpoint_base(spark), root)
     if key not in _TRAINED:
         t = Tables(spark, root)
         out = work_dir(spark, "forecaster")
@@ -413,7 +417,7 @@ def _predictions(spark, root) -> DataFrame:
     from seriescast.models import forecaster
 
     out, _, stored_samples, _, reloaded = _trained(spark, root)
-    key = (id(spark), root, "predictions")
+    key = (_checkpoint_base(spark), root, "predictions")
     if key not in _TRAINED:
         preds = forecaster.predict_series(_test(stored_samples), reloaded)
         _TRAINED[key] = write_and_read_back(preds, f"{out}/predictions")

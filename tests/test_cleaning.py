@@ -147,3 +147,18 @@ def test_sequence_index_matches_a_global_row_number(spark):
     want = df.withColumn("idx", F.row_number().over(Window.partitionBy("k").orderBy("day", "o")))
     assert got.exceptAll(want.select("day", "o", "idx")).count() == 0
     assert got.count() == 5000
+
+
+def test_vendor_csv_files_read_as_text_columns(spark, tmp_path):
+    # A made-up vendor file: comma-grouped quoted prices, an empty volume.
+    path = tmp_path / "quotes.csv"
+    path.write_text(
+        'Date,Price,Open,High,Low,Vol.,Change %\n'
+        '01/03/2022,"1,200.00","1,150.00","1,210.00","1,140.00",12.50K,9.04%\n'
+        '12/31/2020,999.50,990.00,"1,001.00",985.25,,-0.10%\n'
+    )
+    from seriescast.sources.tables import read_quote_csv
+
+    rows = read_quote_csv(spark, str(path)).collect()
+    assert [r.price_text for r in rows] == ["1,200.00", "999.50"]
+    assert rows[1].volume_text is None and rows[0].change_text == "9.04%"

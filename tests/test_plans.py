@@ -38,3 +38,8 @@ def test_sample_preparation_shuffles_once_after_the_daily_reduction(spark):
     text = frame._jdf.queryExecution().executedPlan().toString()
     partitioned = text.count("hashpartitioning(source_id")
     assert partitioned <= 3, text
+
+
+def test_first_lines_per_file_are_cut_before_the_shuffle(spark):
+    text = plan(jobs.raw_quote_preview(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
