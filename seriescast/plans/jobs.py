@@ -85,8 +85,10 @@ def symbol_normalization(spark, root):
 
 
 def quarantine_bad_quotes(spark, root):
+    """Lines the cleaning job cannot use, written to their own table and read back."""
     t = Tables(spark, root)
-    return cleaning.quarantine_bad_quotes(t.quote_rows, t.instruments)
+    bad = cleaning.quarantine_bad_quotes(t.quote_rows, t.instruments)
+    return write_and_read_back(bad, f"{work_dir(spark, 'quarantine')}/quarantine")
 
 
 def validate_batches(spark, root):
@@ -401,6 +403,7 @@ def _trained(spark, root):
         daily = write_and_read_back(_closing(t), f"{out}/daily_series")
         stored_samples = run_prepare(daily, f"{out}/prepared")
         models = forecaster.train_per_series(stored_samples, f"{out}/training")
+        write_table(forecaster.training_history(models), f"{out}/history")
         stats = samples.minmax_stats(daily)
         forecaster.save_forecaster(models, stats, f"{out}/model")
         _TRAINED[key] = (out, daily, stored_samples, models)
@@ -425,10 +428,10 @@ def _predictions(spark, root) -> DataFrame:
 
 
 def train_forecaster(spark, root):
-    """Per-series recurrent training; the loss history (one row per series and epoch)."""
-    from seriescast.models import forecaster
+    """Per-series recurrent training; the stored loss history (one row per series and epoch)."""
+    from seriescast.models.forecaster import HISTORY_SCHEMA
 
-    return forecaster.training_history(_trained(spark, root)[3])
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{_trained(spark, root)[0]}/history")
 
 
 def save_forecaster(spark, root):
@@ -494,7 +497,6 @@ def holdout_forecast(spark, root):
 
     out = _trained(spark, root)[0]
     metrics = write_and_read_back(forecaster.evaluate(_predictions(spark, root)), f"{out}/metrics")
-    write_table(train_forecaster(spark, root), f"{out}/history")
     write_table(price_history_table(spark, root), f"{out}/charts/price_history")
     write_table(_forecast_table(spark, root), f"{out}/charts/forecast")
     return metrics
