@@ -64,22 +64,27 @@ def _samples(t: Tables) -> DataFrame:
 
 
 def raw_table_profile(spark, root):
+    """Shape and schema of the raw quote table, and which columns the cleaning keeps."""
     return cleaning.raw_table_profile(Tables(spark, root).quote_rows)
 
 
 def raw_quote_preview(spark, root):
+    """The first ten data lines of every delivered file, raw, for inspection."""
     return cleaning.raw_quote_preview(Tables(spark, root).quote_rows)
 
 
 def parse_quote_dates(spark, root):
+    """Each raw line's date text and the date it parses to (null when invalid)."""
     return cleaning.parse_quote_dates(Tables(spark, root).quote_rows)
 
 
 def parse_quote_prices(spark, root):
+    """Each raw line's four prices parsed from comma-grouped text."""
     return cleaning.parse_quote_prices(Tables(spark, root).quote_rows)
 
 
 def symbol_normalization(spark, root):
+    """Every raw symbol spelling, its canonical code, whether it is known, and its lines."""
     t = Tables(spark, root)
     return cleaning.symbol_normalization(t.quote_rows, t.instruments)
 
@@ -92,21 +97,25 @@ def quarantine_bad_quotes(spark, root):
 
 
 def validate_batches(spark, root):
+    """Per delivered file: declared against actual lines, and lines failing each check."""
     t = Tables(spark, root)
     return cleaning.validate_batches(t.quote_batches, t.quote_rows, t.instruments)
 
 
 def quote_duplicates(spark, root):
+    """Groups of lines that repeat the same parsed values, with their line counts."""
     t = Tables(spark, root)
     return cleaning.quote_duplicates(t.quote_rows, t.instruments)
 
 
 def quote_missing_values(spark, root):
+    """Missing-value counts per series and column, zero counts included."""
     t = Tables(spark, root)
     return cleaning.quote_missing_values(t.quote_rows, t.instruments)
 
 
 def quote_audit_report(spark, root):
+    """Per series: lines, repeated lines and missing values per column."""
     t = Tables(spark, root)
     return cleaning.quote_audit_report(t.quote_rows, t.instruments)
 
@@ -132,23 +141,28 @@ def run_ingest(
 
 
 def ingest_quotes(spark, root):
+    """The cleaning job: writes the indexed clean lines, their audit and the quarantine."""
     return run_ingest(*Tables(spark, root).quotes(), work_dir(spark, "ingest"))
 
 
 def quote_arrival_summary(spark, root):
+    """Per feed and arrival month: files by kind, lines, late and quarantined lines."""
     t = Tables(spark, root)
     return series.quote_arrival_summary(t.quote_batches, t.quote_rows, t.instruments)
 
 
 def late_quotes_report(spark, root):
+    """Per series: lines, late lines and the longest delay of a non-backfill line."""
     return series.late_quotes_report(*Tables(spark, root).quotes())
 
 
 def correction_changes(spark, root):
+    """Prices changed by correction files, against the value in force before them."""
     return series.correction_changes(*Tables(spark, root).quotes())
 
 
 def approx_feeds_per_symbol(spark, root):
+    """Per instrument: exact line count and approximate distinct feeds."""
     t = Tables(spark, root)
     return approx.approx_feeds_per_symbol(t.quote_rows, t.instruments)
 
@@ -177,10 +191,12 @@ def run_upsert(
 
 
 def upsert_clean_series(spark, root):
+    """Merge all delivered files into the stored daily series and return it."""
     return run_upsert(spark, *Tables(spark, root).quotes(), f"{work_dir(spark, 'upsert')}/daily")
 
 
 def index_series(spark, root):
+    """Gap-free 1..N position of each daily row per series, in date order."""
     return series.index_series(*Tables(spark, root).quotes())
 
 
@@ -191,34 +207,42 @@ def clean_series_roundtrip(spark, root):
 
 
 def yearly_row_counts(spark, root):
+    """Rows and priced rows per series and calendar year."""
     return series.yearly_row_counts(_closing(Tables(spark, root)))
 
 
 def feed_coverage(spark, root):
+    """Per series: first and last day, days present, priced days, missing weekdays."""
     return series.feed_coverage(_closing(Tables(spark, root)))
 
 
 def series_calendar_gaps(spark, root):
+    """Runs of missing weekdays inside each daily series."""
     return series.series_calendar_gaps(_closing(Tables(spark, root)))
 
 
 def ohlc_consistency_check(spark, root):
+    """Daily rows whose open, high, low and close contradict one another."""
     return series.ohlc_consistency_check(_daily(Tables(spark, root)))
 
 
 def change_pct_check(spark, root):
+    """Daily rows whose stated percentage change disagrees with the computed one."""
     return series.change_pct_check(_daily(Tables(spark, root), extra=("change_text",)))
 
 
 def cross_source_price_spread(spark, root):
+    """Per instrument and day: how far the feeds' closing prices disagree."""
     return series.cross_source_price_spread(_closing(Tables(spark, root)))
 
 
 def preview_series(spark, root):
+    """The earliest 20 rows of every daily series."""
     return series.preview_series(_daily(Tables(spark, root)))
 
 
 def approx_price_quantiles(spark, root):
+    """Approximate quartiles of daily prices per instrument and year."""
     return approx.approx_price_quantiles(_closing(Tables(spark, root)))
 
 
@@ -226,44 +250,54 @@ def approx_price_quantiles(spark, root):
 
 
 def holdout_size(spark, root):
+    """Per series: N rows and T, the rows dated in the holdout year."""
     return samples.holdout_size(_closing(Tables(spark, root)))
 
 
 def split_tail(spark, root):
+    """Every daily row labelled train or test (the last T rows are test)."""
     return samples.split_tail(_closing(Tables(spark, root)))
 
 
 def holdout_with_context(spark, root):
+    """Test rows plus the window of training rows before them."""
     return samples.holdout_with_context(samples.with_split(_closing(Tables(spark, root))))
 
 
 def minmax_stats(spark, root):
+    """Per series scaling range fitted on the whole series."""
     return samples.minmax_stats(_closing(Tables(spark, root)))
 
 
 def minmax_stats_train_only(spark, root):
+    """Per series scaling range fitted on training rows only."""
     split = samples.with_split(_closing(Tables(spark, root)))
     return samples.minmax_stats(split, train_only=True)
 
 
 def scale_prices(spark, root):
+    """Min-max scaled price of every daily row."""
     return samples.scale_prices(_closing(Tables(spark, root)))
 
 
 def unscale_prices(spark, root):
+    """Scaled prices mapped back to price units (the true inverse)."""
     scaled = samples.with_scaling(samples.with_split(_closing(Tables(spark, root))))
     return samples.unscale_prices(scaled)
 
 
 def sliding_windows(spark, root):
+    """Windowed samples: previous 30 scaled prices and the next one."""
     return samples.sliding_windows(_frame(Tables(spark, root)))
 
 
 def sample_counts(spark, root):
+    """Kept and dropped samples per series and split."""
     return samples.sample_counts(_frame(Tables(spark, root)))
 
 
 def validation_split(spark, root):
+    """Fit or validation role of each training sample (latest tenth validates)."""
     return samples.validation_split(_frame(Tables(spark, root)))
 
 
@@ -284,14 +318,17 @@ def run_prepare(daily: DataFrame, out: str) -> DataFrame:
 
 
 def prepare_samples(spark, root):
+    """The preparation job: writes samples with roles, scaling statistics and counts."""
     return run_prepare(_closing(Tables(spark, root)), work_dir(spark, "prepare"))
 
 
 def holdout_summary(spark, root):
+    """One row per series: lengths, sample counts, first test day, scaling range."""
     return samples.holdout_summary(_frame(Tables(spark, root)))
 
 
 def price_history_table(spark, root):
+    """Chart data: usable prices in price units, labelled train or test."""
     return samples.price_history_table(samples.with_split(_closing(Tables(spark, root))))
 
 
@@ -299,23 +336,28 @@ def price_history_table(spark, root):
 
 
 def fit_linear_one_lag(spark, root):
+    """Per series least-squares line of the next scaled price on the previous one."""
     return linear.fit_linear_one_lag(_samples(Tables(spark, root)))
 
 
 def fit_linear_30_lag(spark, root):
+    """Per series regression of the next scaled price on the 30 previous ones."""
     return linear.fit_linear_30_lag(_samples(Tables(spark, root)))
 
 
 def predict_next(spark, root):
+    """One-lag line predictions for every test window, in both units."""
     s = _samples(Tables(spark, root))
     return linear.predict_next(s, linear.fit_linear_one_lag(s))
 
 
 def last_value_baseline(spark, root):
+    """Holdout metrics of repeating the last observed value."""
     return linear.last_value_baseline(_samples(Tables(spark, root)))
 
 
 def holdout_linear_forecast(spark, root):
+    """Holdout metrics of the 30-lag linear forecaster, in both units."""
     return linear.holdout_linear_forecast(_samples(Tables(spark, root)))
 
 
@@ -327,22 +369,27 @@ def _scored(t: Tables) -> DataFrame:
 
 
 def forecast_metrics(spark, root):
+    """Error metrics of stored forecasts per series and model, in price units."""
     return forecasts.forecast_metrics(_scored(Tables(spark, root)))
 
 
 def metrics_by_symbol(spark, root):
+    """Error metrics of stored forecasts per instrument and model over all feeds."""
     return forecasts.metrics_by_symbol(_scored(Tables(spark, root)))
 
 
 def best_model_per_series(spark, root):
+    """Per series, the stored model with the least error."""
     return forecasts.best_model_per_series(forecasts.forecast_metrics(_scored(Tables(spark, root))))
 
 
 def forecast_reissue_report(spark, root):
+    """Forecasts issued more than once for the same series, day and model."""
     return forecasts.forecast_reissue_report(Tables(spark, root).forecasts)
 
 
 def approx_error_quantiles(spark, root):
+    """Approximate median and 90th percentile of relative forecast error."""
     return forecasts.approx_error_quantiles(_scored(Tables(spark, root)))
 
 
@@ -355,25 +402,30 @@ def scored_forecasts(spark, root):
 
 
 def training_history(spark, root):
+    """Clean per-epoch loss curves of logged runs (latest line of each epoch)."""
     return training_logs.training_history(Tables(spark, root).fit_traces)
 
 
 def best_epoch_per_run(spark, root):
+    """Per logged run, the epoch a keep-best checkpoint would hold."""
     t = Tables(spark, root)
     return training_logs.best_epoch_per_run(training_logs.training_history(t.fit_traces), t.fit_runs)
 
 
 def replay_lr_schedule(spark, root):
+    """Learning rate each logged epoch would use under the plateau rule."""
     t = Tables(spark, root)
     return training_logs.replay_lr_schedule(training_logs.training_history(t.fit_traces))
 
 
 def early_stop_replay(spark, root):
+    """Where each logged run should have stopped, against its log."""
     t = Tables(spark, root)
     return training_logs.early_stop_replay(training_logs.training_history(t.fit_traces), t.fit_runs)
 
 
 def training_runs_summary(spark, root):
+    """Per instrument and model: runs, restarted runs and best losses."""
     t = Tables(spark, root)
     return training_logs.training_runs_summary(t.fit_runs, t.fit_traces)
 
