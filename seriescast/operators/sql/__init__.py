@@ -60,6 +60,7 @@ QUERIES = (
     "predict_next",
     "last_value_baseline",
     "scored_forecasts",
+    "forecast_error_by_month",
     "forecast_metrics",
     "metrics_by_symbol",
     "best_model_per_series",

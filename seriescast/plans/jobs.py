@@ -393,6 +393,11 @@ def approx_error_quantiles(spark, root):
     return forecasts.approx_error_quantiles(_scored(Tables(spark, root)))
 
 
+def forecast_error_by_month(spark, root):
+    """Monthly error of stored forecasts per series and model, to watch for degradation."""
+    return forecasts.forecast_error_by_month(_scored(Tables(spark, root)))
+
+
 def scored_forecasts(spark, root):
     """Stored forecasts in force with a usable actual price, and their errors."""
     return _scored(Tables(spark, root))
