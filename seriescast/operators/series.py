@@ -373,3 +373,27 @@ def quote_arrival_summary(
         total("_late").alias("n_late"),
         total("_quarantined").alias("n_quarantined"),
     )
+
+
+def rolling_volatility(daily: DataFrame, window: int = 30) -> DataFrame:
+    """Daily log return of each series and its rolling volatility.
+
+    ``log_return`` is ``ln(price / previous price)`` (the row at idx - 1), null
+    when either price is unusable or not positive. ``volatility`` is the sample
+    standard deviation of the returns among the last ``window`` rows (the row
+    itself included), null below two returns; ``n_returns`` counts them. Both
+    windows run over the series partition, like the index.
+    """
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("time")
+    prev, cur = usable(F.lag("price").over(w)), usable("price")
+    ret = F.when((prev > 0) & (cur > 0), F.log(cur / prev))
+    with_ret = daily.select(*SERIES_KEYS, "time", "idx", ret.alias("log_return"))
+    rolling = w.rowsBetween(-(window - 1), Window.currentRow)
+    return with_ret.select(
+        *SERIES_KEYS,
+        "time",
+        "idx",
+        "log_return",
+        F.count("log_return").over(rolling).alias("n_returns"),
+        F.stddev_samp("log_return").over(rolling).alias("volatility"),
+    )

@@ -43,6 +43,7 @@ QUERIES = (
     "change_pct_check",
     "cross_source_price_spread",
     "preview_series",
+    "rolling_volatility",
     "holdout_size",
     "split_tail",
     "holdout_with_context",

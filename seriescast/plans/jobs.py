@@ -236,6 +236,11 @@ def cross_source_price_spread(spark, root):
     return series.cross_source_price_spread(_closing(Tables(spark, root)))
 
 
+def rolling_volatility(spark, root):
+    """Daily log returns and their 30-row rolling volatility per series."""
+    return series.rolling_volatility(_closing(Tables(spark, root)))
+
+
 def preview_series(spark, root):
     """The earliest 20 rows of every daily series."""
     return series.preview_series(_daily(Tables(spark, root)))
