@@ -104,12 +104,14 @@ def classify_lines(quote_rows: DataFrame, instruments: DataFrame) -> DataFrame:
             **{c: parse_number(TEXT_OF[c]) for c in PRICE_COLUMNS},
         }
     )
+    # Checks in order; the first that fails is the reason. Any non-null date
+    # text that does not parse (empty text included) is a bad date.
     date_absent = date_text.isNull() | (date_text == "")
     price_absent = price_text.isNull() | (price_text == "")
     price = F.col("price")
     reason = (
         F.when(~F.col("known"), F.lit("unknown_symbol"))
-        .when(~date_absent & F.col("time").isNull(), F.lit("bad_date"))
+        .when(date_text.isNotNull() & F.col("time").isNull(), F.lit("bad_date"))
         .when(date_absent, F.lit("missing_date"))
         .when(~price_absent & price.isNull(), F.lit("bad_price"))
         .when(price_absent | F.isnan(price), F.lit("missing_price"))

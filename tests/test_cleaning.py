@@ -75,7 +75,7 @@ def test_quarantine_gives_first_failing_reason(spark):
         line(8, 1, "01/02/2020", "5", symbol=" xau/usd "),
     ])
     got = {r.row_id: r.reason for r in cleaning.quarantine_bad_quotes(rows, instruments(spark)).collect()}
-    assert got == {1: "unknown_symbol", 2: "bad_date", 3: "missing_date", 4: "missing_date",
+    assert got == {1: "unknown_symbol", 2: "bad_date", 3: "bad_date", 4: "missing_date",
                    5: "bad_price", 6: "missing_price", 7: "missing_price"}
 
 
