@@ -116,3 +116,21 @@ def test_linear_fit_matches_numpy_on_each_series(spark):
         best = np.linalg.lstsq(design, g["y"].to_numpy(), rcond=None)[0]
         sse = lambda c: float(np.sum((design @ c - g["y"].to_numpy()) ** 2))
         assert sse(coefs[s]) <= sse(best) * (1 + 1e-9) + 1e-18
+
+
+def test_shared_model_trains_on_all_series_and_resumes(spark, tmp_path):
+    spec = lstm.NetworkSpec(window=10, units=(16, 8, 8), dense=8, dropout=0.0)
+    policy = lstm.TrainingPolicy(learning_rate=3e-3, max_epochs=25)
+    samples = _sine_samples(spark, spec.window)
+    out = str(tmp_path / "shared")
+    params, history = forecaster.train_shared(samples, out, spec, policy, seed=1, shards=3)
+    assert [int(h[0]) for h in history] == list(range(1, len(history) + 1))
+    assert all(math.isfinite(h[1]) and math.isfinite(h[2]) for h in history)
+    again, history_again = forecaster.train_shared(samples, out, spec, policy, seed=1, shards=3)
+    assert history_again == history
+    test = samples.filter("role = 'test'")
+    preds = forecaster.predict_shared(test, params, spec).toPandas()
+    learned = float(np.mean((preds["prediction"] - preds["y"]) ** 2))
+    last = np.array([x[-1] for x in test.toPandas()["x"]])
+    naive = float(np.mean((last - test.toPandas()["y"].to_numpy()) ** 2))
+    assert learned < naive
