@@ -124,9 +124,22 @@ def ingest_lines(
     return index_lines(clean_lines(quote_rows, quote_batches, instruments))
 
 
+# Lines of one file and day numbered by one window at most.
+LINE_BLOCK = 65_536
+
+
 def index_lines(lines: DataFrame) -> DataFrame:
-    """Clean lines numbered per series by time, then arrival, file and line number."""
-    indexed = sequence_index(lines, SERIES_KEYS, "time", DELIVERY_ORDER)
+    """Clean lines numbered per series by time, then arrival, file and line number.
+
+    The buckets are (day, arrival, file, block of line numbers), a prefix of
+    the full order, so even a day re-sent many times, or one file holding a
+    large share of all lines, is numbered in windows of at most one block.
+    """
+    bucket = F.struct(
+        "time", "received_at", "batch_id", F.floor(F.col("line_no") / LINE_BLOCK).alias("block")
+    )
+    indexed = sequence_index(lines.withColumn("_bucket", bucket), SERIES_KEYS, "_bucket",
+                             ("line_no", "row_id"))
     return indexed.select(*SERIES_KEYS, "time", *PRICE_COLUMNS, "idx")
 
 
