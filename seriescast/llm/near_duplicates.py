@@ -19,10 +19,13 @@ from seriescast.llm.components import connected_components
 from seriescast.llm.storage import stored
 from seriescast.llm.words import PrefixHasher, find_words, mix, pieces, shingles
 
-#: Signature: 160 values from 80 permutations, in 32 bands of 5. A pair at
-#: similarity 0.8 shares no band with probability (1 - 0.8**5)**32 = 3e-6.
-BANDS = 32
-BAND_SIZE = 5
+#: Signature: 240 values from 120 permutations, in 40 bands of 6. A pair at
+#: similarity 0.8 shares no band with probability (1 - 0.8**6)**40 = 5e-6.
+BANDS = 40
+BAND_SIZE = 6
+
+#: Rounds against one document of each bucket before all remaining pairs are compared.
+LEADER_ROUNDS = 4
 
 #: Bytes kept of each shingle hash when full sets are compared.
 HASH_BYTES = 6
@@ -51,36 +54,30 @@ def near_duplicates(
     members = stored(filled.select("doc_id", *same).join(nodes, same).select("doc_id", "node"), "members")
 
     first_rows = filled.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    banded = first_rows.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    buckets = stored(banded.join(shared.select("band", "leader"), "band"), "buckets")
-
-    wanted = buckets.select("doc_id").distinct()
-    sets = stored(rows.join(wanted, "doc_id").mapInArrow(_set_maker(shingle_words), _SET), "sets")
-
-    # First against the smallest id of each bucket, which joins up large groups
-    # with few comparisons; then every pair of a bucket that is still apart.
-    leaders = buckets.select("leader").distinct().join(
-        buckets.select(F.col("doc_id").alias("leader"), F.col("n_shingles").alias("n_leader")).distinct(), "leader"
-    )
-    to_leader = buckets.join(leaders, "leader").select(
-        F.col("doc_id").alias("a"), F.col("leader").alias("b"), F.col("n_shingles").alias("n_a"), F.col("n_leader").alias("n_b")
-    )
-    links = stored(_alike(to_leader, sets, min_percent), "links")
-    groups = connected_components(links)
-
-    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n_shingles", "leader", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(placed.join(split.select("band"), "band"), "apart")
-    left, right = apart.alias("l"), apart.alias("r")
-    rest = left.join(right, F.expr("l.band = r.band and l.component < r.component and l.doc_id <> l.leader and r.doc_id <> r.leader")).select(
-        F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b")
-    )
-    more = stored(_alike(rest, sets, min_percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    banded = first_rows.select("doc_id", "n_shingles", F.explode("bands").alias("band")).distinct()
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    buckets = stored(banded.join(shared.select("band"), "band"), "buckets")
+    sets = stored(rows.join(buckets.select("doc_id").distinct(), "doc_id").mapInArrow(_set_maker(shingle_words), _SET).dropDuplicates(["doc_id"]), "sets")
+
+    # Comparing a bucket with one of its documents joins up large groups with
+    # few comparisons. What is still apart gets another leader, and in the end
+    # every pair of a bucket that lies in different groups is compared.
+    links = groups = None
+    apart = buckets.withColumn("component", F.col("doc_id"))
+    for turn in range(LEADER_ROUNDS + 1):
+        last = turn == LEADER_ROUNDS
+        pairs = _pairs_apart(apart) if last else _pairs_with_leader(apart, turn)
+        found = stored(_alike(pairs, sets, min_percent), "links")
+        links = found if links is None else links.unionByName(found)
+        if turn == 0 or not found.isEmpty():
+            groups = stored(connected_components(links), "groups")
+        if last:
+            break
+        placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        apart = stored(placed.join(split.select("band"), "band"), "apart")
+        if apart.isEmpty():
+            break
 
     grouped = members.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id")).distinct()
     return (
@@ -91,6 +88,23 @@ def near_duplicates(
     )
 
 
+def _pairs_with_leader(apart: DataFrame, turn: int) -> DataFrame:
+    """Each document of a bucket with the one that comes first in an order that changes every turn."""
+    rank = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+    leader = F.min(F.struct(rank.alias("rank"), "doc_id", "n_shingles", "component"))
+    led = apart.join(apart.groupBy("band").agg(leader.alias("leader")), "band")
+    # Groups that are already joined need no further link.
+    other = led.where("component <> leader.component")
+    return other.select(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"), F.col("n_shingles").alias("n_a"), F.col("leader.n_shingles").alias("n_b"))
+
+
+def _pairs_apart(apart: DataFrame) -> DataFrame:
+    left, right = apart.alias("l"), apart.alias("r")
+    return left.join(right, F.expr("l.band = r.band and l.component < r.component")).select(
+        F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b")
+    )
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough; sizes alone rule many out."""
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")

@@ -24,6 +24,7 @@ from seriescast.llm.words import PrefixHasher, mix, pieces, text_bytes
 SLOTS = 1 << 15
 DIMENSIONS = 48
 REACH = 2
+AGAIN = 0
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 20_000
@@ -60,7 +61,8 @@ KINDS[48:58] = 3
 def token_slots(column: pa.Array, hasher: PrefixHasher) -> tuple[np.ndarray, np.ndarray]:
     """Slot of each token of a string column, and where each row's tokens begin (one entry more).
 
-    Tokens are runs of bytes of one kind. Runs of capitals and of digits count by length only.
+    Tokens are runs of bytes of one kind. Runs of capitals and of digits count by
+    length only; a token that repeats the one before is the token "again".
     """
     data, offsets = text_bytes(column)
     kinds = KINDS[data]
@@ -75,7 +77,11 @@ def token_slots(column: pa.Array, hasher: PrefixHasher) -> tuple[np.ndarray, np.
     kind = kinds[start]
     shape = mix(kind.astype(np.uint64) * np.uint64(1000) + np.minimum(end - start, 4).astype(np.uint64))
     slots = np.where((kind == 2) | (kind == 3), shape, spelled) % np.uint64(SLOTS)
-    return slots.astype(np.int64), np.searchsorted(start, offsets)
+    slots, first = slots.astype(np.int64), np.searchsorted(start, offsets)
+    again = np.zeros(len(slots), bool)
+    again[1:] = slots[1:] == slots[:-1]
+    again[first[:-1][first[:-1] < len(slots)]] = False
+    return np.where(again, AGAIN, slots), first
 
 
 def index_vectors() -> np.ndarray:
