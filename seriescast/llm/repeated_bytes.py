@@ -125,15 +125,24 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, hasher: PrefixHasher):
         self.data, self.hasher, self.sums = data, hasher, hasher.prefixes(data)
+        at = np.arange(max(len(data) - LENGTH + 1, 0))
+        self.whole = self.hash(at, at + LENGTH)
+
+    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes to compare strings of one length with."""
+        return (self.sums[end] - self.sums[start]) * self.hasher.down[start]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common beginning of each pair, found by binary search."""
+        out = np.full(len(a), LENGTH, np.int64)
+        differ = np.flatnonzero(self.whole[a] != self.whole[b])
+        a, b = a[differ], b[differ]
         length = np.zeros(len(a), np.int64)
         for step in (128, 64, 32, 16, 8, 4, 2, 1):
-            more = np.minimum(length + step, LENGTH)
-            same = self.hasher.spans(self.sums, a + length, a + more) == self.hasher.spans(self.sums, b + length, b + more)
-            length = np.where(same, more, length)
-        return length
+            more = np.minimum(length + step, LENGTH - 1)
+            length = np.where(self.hash(a + length, a + more) == self.hash(b + length, b + more), more, length)
+        out[differ] = length
+        return out
 
     def below(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         length = self.common(a, b)
@@ -209,7 +218,7 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         back = np.zeros(len(data) + 1, np.int64)
         back[start] = np.arange(len(start))
         a, b = ordered[:-1], ordered[1:]
-        near = np.flatnonzero((np.diff(family[order]) == 0) & (suffixes.common(a, b) == LENGTH))
+        near = np.flatnonzero((np.diff(family[order]) == 0) & (suffixes.whole[a] == suffixes.whole[b]))
         view = sliding_window_view(data, LENGTH) if len(data) >= LENGTH else data.reshape(0, 1)
         real = np.concatenate([(view[a[x]] == view[b[x]]).all(1) for x in np.array_split(near, len(near) // 20_000 + 1)]) if len(near) else near.astype(bool)
         equal = np.zeros(len(start), bool)
