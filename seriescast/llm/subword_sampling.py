@@ -23,8 +23,8 @@ from seriescast.llm.words import mix, pieces
 SPACE = 0x2581
 SMOOTHING = 0.2
 
-#: Characters of texts whose words share a lattice.
-CHUNK_BYTES = 1 << 22
+#: Bytes of texts whose words share a lattice. A task holds some hundred times as much.
+CHUNK_BYTES = 1 << 20
 
 #: Paths with less than exp(-NEGLIGIBLE) of the probability can't be drawn: random numbers have 53 bits.
 NEGLIGIBLE = 45.0
