@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # Quote dates are written month/day/year with two-digit month and day.
 DATE_FORMAT = "MM/dd/yyyy"
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -97,8 +97,11 @@ def scale_value(v, lo, hi) -> Column:
 def unscale_value(s, lo, hi) -> Column:
     """``s * (hi - lo) + lo``, the inverse of :func:`scale_value`; null and NaN pass."""
     s, lo, hi = (F.col(c) if isinstance(c, str) else c for c in (s, lo, hi))
-    return F.when(hi == lo, F.when(F.isnan(s), s).otherwise(F.when(s.isNotNull(), lo))).otherwise(
-        s * (hi - lo) + lo
+    return (
+        F.when(s.isNull(), F.lit(None).cast("double"))
+        .when(F.isnan(s), s)
+        .when(hi == lo, lo)
+        .otherwise(s * (hi - lo) + lo)
     )
 
 

@@ -162,3 +162,10 @@ def test_vendor_csv_files_read_as_text_columns(spark, tmp_path):
     rows = read_quote_csv(spark, str(path)).collect()
     assert [r.price_text for r in rows] == ["1,200.00", "999.50"]
     assert rows[1].volume_text is None and rows[0].change_text == "9.04%"
+
+
+def test_a_number_or_date_followed_by_a_line_break_is_not_one(spark):
+    from seriescast.functions.parsing import parse_date, parse_number
+
+    df = spark.createDataFrame([("12\n", "01/02/2020\n")], "n string, d string")
+    assert tuple(df.select(parse_number("n"), parse_date("d")).first()) == (None, None)

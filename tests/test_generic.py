@@ -77,3 +77,9 @@ def test_audits_count_repeats_and_missing_values(spark):
     prof = generic.table_profile(df).collect()
     assert [(r.position, r.column_name, r.data_type, r.n_rows) for r in prof] == [
         (1, "d", "int", 5), (2, "p", "double", 5)]
+
+
+def test_rows_without_an_order_value_are_numbered_first(spark):
+    df = spark.createDataFrame([(None, "a"), (5, "b"), (3, "c")], "at long, name string")
+    got = {r.name: r.idx for r in generic.sequence_index(df, ["at", "name"]).collect()}
+    assert got == {"a": 1, "c": 2, "b": 3}

@@ -89,3 +89,9 @@ def test_summary_reports_lengths_and_first_test_day(spark):
     (r,) = samples.holdout_summary(samples.sample_frame(daily(spark), window=2)).collect()
     assert (r.n, r.t, r.n_fit, r.n_validation, r.n_test) == (7, 2, 2, 1, 2)
     assert r.first_test_time == dt.date(2022, 1, 3) and (r.lo, r.hi) == (10.0, 110.0)
+
+
+def test_unscaling_passes_nan_when_the_series_has_no_range(spark):
+    df = spark.createDataFrame([(float("nan"), None, None)], "s double, lo double, hi double")
+    value = df.select(samples.unscale_value("s", "lo", "hi")).first()[0]
+    assert value is not None and value != value
