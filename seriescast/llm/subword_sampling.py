@@ -175,8 +175,8 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = 2, seed:
 
     Returns ``doc_id``, ``sample`` (from 1, in the order drawn), ``ids``,
     ``n_tokens``, ``log_prob`` (natural logarithm of the path's probability),
-    ``inclusion`` (probability that the path is among those drawn, given the
-    first value left out) and ``exact`` (the ids decode to the text). The draw
+    ``log_inclusion`` (that of the probability that the path is among those
+    drawn, given the first value left out) and ``exact`` (the ids decode to the text). The draw
     depends on ``seed``, the id and the text only. A text with fewer
     segmentations gives them all; null and empty texts give one without tokens.
     """
@@ -195,7 +195,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = 2, seed:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), *columns], [x.split()[0] for x in kinds.split(", ")])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.lit(seed), doc_id, text).alias("key"))
-    kinds = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, sample int, ids array<int>, n_tokens long, log_prob double, inclusion double, exact boolean"
+    kinds = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, sample int, ids array<int>, n_tokens long, log_prob double, log_inclusion double, exact boolean"
     return rows.mapInArrow(sample, kinds)
 
 
@@ -223,7 +223,7 @@ def _sample_batch(texts: list[str], keys: np.ndarray, vocabulary: Pieces, sample
     for i, key in enumerate(keys):
         a, b = word_first[i], word_first[i + 1]
         if a == b:
-            yield [(1, np.zeros(0, np.int64), 0.0, 1.0)]
+            yield [(1, np.zeros(0, np.int64), 0.0, 0.0)]
             continue
         top = -np.log(-np.log(uniform(np.array([key]))[0]))
         paths = [Path(arcs[edges[a] : edges[b]], lattice, 0, top, mix(np.array([key]))[0])]
@@ -236,8 +236,14 @@ def _sample_batch(texts: list[str], keys: np.ndarray, vocabulary: Pieces, sample
                 left_out = value
                 break
             paths.append(_leave(best, fork, value, lattice, begin[a:b], end[a:b], mix(np.array([key + np.uint64(len(paths))]))[0]))
-        with np.errstate(over="ignore"):
-            yield [(n + 1, _ids(p.arcs, lattice, vocabulary), p.log[-1], float(-np.expm1(-np.exp(p.log[-1] - left_out)))) for n, p in enumerate(paths)]
+        yield [(n + 1, _ids(p.arcs, lattice, vocabulary), p.log[-1], _log_inclusion(p.log[-1] - left_out)) for n, p in enumerate(paths)]
+
+
+def _log_inclusion(above: float) -> float:
+    """Logarithm of the probability that a path passes the first value left out, which it exceeds by ``above`` in the mean."""
+    if above < -30 or above > 5:
+        return min(float(above), 0.0)
+    return float(np.log(-np.expm1(-np.exp(above))))
 
 
 def _leave(path: Path, fork: int, value: float, lattice: Lattice, begin: np.ndarray, end: np.ndarray, seed: np.uint64) -> Path:
