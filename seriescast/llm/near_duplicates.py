@@ -30,6 +30,11 @@ LEADER_ROUNDS = 4
 #: Bytes kept of each shingle hash when full sets are compared.
 HASH_BYTES = 6
 
+#: 64-bit values in the parity bitmap of a set. A bit tells whether an odd number
+#: of shingles falls on it, so two sets differ in at least as many shingles as
+#: their bitmaps do in bits.
+PARITY_LONGS = 16
+
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 2, min_percent: int = 80, doc_id: str = "doc_id", text: str = "text"
@@ -66,7 +71,7 @@ def near_duplicates(
     apart = buckets.withColumn("component", F.col("doc_id"))
     for turn in range(LEADER_ROUNDS + 1):
         last = turn == LEADER_ROUNDS
-        pairs = _pairs_apart(apart) if last else _pairs_with_leader(apart, turn)
+        pairs = _pairs_apart(apart.join(sets.select("doc_id", "parity"), "doc_id"), min_percent) if last else _pairs_with_leader(apart, turn)
         found = stored(_alike(pairs, sets, min_percent), "links")
         links = found if links is None else links.unionByName(found)
         if turn == 0 or not found.isEmpty():
@@ -98,9 +103,12 @@ def _pairs_with_leader(apart: DataFrame, turn: int) -> DataFrame:
     return other.select(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"), F.col("n_shingles").alias("n_a"), F.col("leader.n_shingles").alias("n_b"))
 
 
-def _pairs_apart(apart: DataFrame) -> DataFrame:
+def _pairs_apart(apart: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs of a bucket in different groups, but for those whose parity bitmaps prove them unlike."""
     left, right = apart.alias("l"), apart.alias("r")
-    return left.join(right, F.expr("l.band = r.band and l.component < r.component")).select(
+    differ = " + ".join(f"bit_count(l.parity[{i}] ^ r.parity[{i}])" for i in range(PARITY_LONGS))
+    alike = f"({differ}) * {100 + min_percent} <= (l.n_shingles + r.n_shingles) * {100 - min_percent}"
+    return left.join(right, F.expr(f"l.band = r.band and l.component < r.component and {alike}")).select(
         F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b")
     )
 
@@ -109,12 +117,12 @@ def _alike(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough; sizes alone rule many out."""
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     pairs = pairs.where("a <> b").where(100 * small >= min_percent * large).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    both = pairs.join(sets.selectExpr("doc_id as a", "hashes as set_a"), "a").join(sets.selectExpr("doc_id as b", "hashes as set_b"), "b")
     return both.mapInArrow(_comparer(min_percent), "a long, b long")
 
 
 _SKETCH = "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>"
-_SET = "doc_id long, hashes binary"
+_SET = "doc_id long, hashes binary, parity array<long>"
 
 
 def _document_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -163,7 +171,9 @@ def _set_maker(size: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _document_sets(batches, size):
             packed = [x.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes() for x in sets]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], ["doc_id", "hashes"])
+            bits = 64 * PARITY_LONGS
+            odd = [np.packbits(np.bincount((x % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64) for x in sets]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary()), pa.array(odd, pa.list_(pa.int64()))], ["doc_id", "hashes", "parity"])
 
     return make
 
