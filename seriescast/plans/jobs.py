@@ -509,20 +509,14 @@ def evaluate_forecaster(spark, root):
 
 
 def model_roundtrip_check(spark, root):
-    """Predictions of each model before saving and after reloading, compared."""
+    """Predictions of every model before saving and after reloading, compared."""
     from seriescast.models import forecaster
 
     _, _, stored_samples, models, reloaded = _trained(spark, root)
     test = _test(stored_samples)
     before = forecaster.predict_series(test, forecaster.weights_table(models))
     after = forecaster.predict_series(test, reloaded)
-    pairs = before.alias("b").join(after.alias("a"), [*SERIES_KEYS, "idx"], "full")
-    diff = F.abs(F.col("b.prediction") - F.col("a.prediction"))
-    agg = pairs.groupBy(*SERIES_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.coalesce(diff, F.lit(float("inf")))).alias("max_abs_diff"),
-    )
-    return agg.withColumn("equal", F.col("max_abs_diff") == 0)
+    return forecaster.compare_predictions(reloaded, before, after)
 
 
 def forecast_table(spark, root):

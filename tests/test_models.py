@@ -134,3 +134,12 @@ def test_shared_model_trains_on_all_series_and_resumes(spark, tmp_path):
     last = np.array([x[-1] for x in test.toPandas()["x"]])
     naive = float(np.mean((last - test.toPandas()["y"].to_numpy()) ** 2))
     assert learned < naive
+
+
+def test_every_model_is_compared_also_without_samples(spark):
+    models = spark.createDataFrame([(1, "A"), (1, "A"), (1, "B"), (2, "A")], "source_id long, symbol string")
+    schema = "source_id long, symbol string, idx long, prediction double"
+    before = spark.createDataFrame([(1, "A", 0, 0.5), (1, "A", 1, 0.25), (2, "A", 0, 0.5)], schema)
+    after = spark.createDataFrame([(1, "A", 0, 0.5), (1, "A", 1, 0.25), (2, "A", 0, 0.75)], schema)
+    got = {tuple(r) for r in forecaster.compare_predictions(models, before, after).collect()}
+    assert got == {(1, "A", 2, 0.0, True), (1, "B", 0, 0.0, True), (2, "A", 1, 0.25, False)}
