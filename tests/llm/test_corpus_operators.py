@@ -33,7 +33,9 @@ def small(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_near_duplicates_are_linked_by_their_full_sets(docs, nothing):
+@pytest.mark.parametrize("leader_rounds", [4, 0])  # without leaders, all pairs of a bucket are compared at once
+def test_near_duplicates_are_linked_by_their_full_sets(docs, nothing, monkeypatch, leader_rounds):
+    monkeypatch.setattr(near_duplicates, "LEADER_ROUNDS", leader_rounds)
     sets = {}
     for row in docs.collect():
         words = WORD.findall(small(row.text))
