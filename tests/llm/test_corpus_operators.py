@@ -77,6 +77,16 @@ def test_shared_passages_are_found_and_cut_once(docs, nothing):
     assert fuzzy_passages.remove_shared_passages(nothing).count() == 0
 
 
+def test_passages_are_found_whose_seeds_an_earlier_text_has_in_part(spark):
+    texts, want = [], set()
+    for i in range(0, 30, 10):
+        whole = word_list(200 + i, 60)
+        texts += [(i + 1, word_list(201 + i, 40) + whole[:45] + word_list(202 + i, 40)), (i + 2, word_list(203 + i, 40) + whole), (i + 3, whole + word_list(204 + i, 40))]
+        want.add((i + 3, i + 2, 0, 60))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    assert {(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs).collect()} == want
+
+
 def test_chains_follow_both_texts():
     line = [(i, i + 100) for i in range(0, 60, 6)]
     assert fuzzy_passages.chain_matches([*line, (3, 5000), (30, 2)]) == [line]
