@@ -87,6 +87,16 @@ def test_passages_are_found_whose_seeds_an_earlier_text_has_in_part(spark):
     assert {(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs).collect()} == want
 
 
+@pytest.mark.parametrize("many", [32, 0])  # the second matches every seed together with those around it
+def test_passages_are_found_whose_seeds_many_unlike_texts_have(spark, monkeypatch, many):
+    monkeypatch.setattr(fuzzy_passages, "MANY", many)
+    whole = word_list(300, 60)
+    texts = [(i, word_list(310 + i, 40) + (whole[:40] if i % 2 else whole[20:]) + word_list(330 + i, 40)) for i in range(1, 9)]
+    texts += [(i, word_list(310 + i, 40) + whole + word_list(330 + i, 40)) for i in (9, 10)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    assert [(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs, rounds=1 if many == 0 else 3).collect()] == [(10, 9, 40, 100)]
+
+
 def test_chains_follow_both_texts():
     line = [(i, i + 100) for i in range(0, 60, 6)]
     assert fuzzy_passages.chain_matches([*line, (3, 5000), (30, 2)]) == [line]
