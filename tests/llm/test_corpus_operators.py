@@ -97,6 +97,13 @@ def test_passages_are_found_whose_seeds_many_unlike_texts_have(spark, monkeypatc
     assert [(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs, rounds=1 if many == 0 else 3).collect()] == [(10, 9, 40, 100)]
 
 
+def test_every_copy_of_a_passage_in_a_text_is_found(spark):
+    passage = word_list(400, 60)
+    texts = [(1, passage), (2, passage + word_list(401, 80) + passage)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    assert {(r.doc_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs).collect()} == {(2, 0, 60), (2, 140, 200)}
+
+
 def test_chains_follow_both_texts():
     line = [(i, i + 100) for i in range(0, 60, 6)]
     assert fuzzy_passages.chain_matches([*line, (3, 5000), (30, 2)]) == [line]
