@@ -38,12 +38,16 @@ class Templates:
         self.ends = np.isin(np.arange(256), list(b".,;:!?)(\"'"))
         self.stops = np.isin(np.arange(256), list(b".!?:|"))
 
-    def read(self, column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """Words with template hashes, the hash of what each word says, and whether it fills a placeholder."""
+    def read(self, column: pa.Array) -> tuple[Words, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Words, the hash of what each says, and three readings: template hashes, and which words fill a placeholder.
+
+        The second reading takes a capital that begins a sentence for a name too;
+        the third has no placeholders.
+        """
         words = find_words(column, self.hasher)
         data, start, end = words.data, words.start, words.end.copy()
         if not len(start):
-            return words, words.hashes, np.zeros(0, bool)
+            return words, words.hashes, [(words.hashes, np.zeros(0, bool))] * 3
         closing = self.stops[data[end - 1]]
         for _ in range(3):
             end -= self.ends[data[end - 1]] & (end - start > 1)
@@ -61,42 +65,52 @@ class Templates:
         capital = (head >= 65) & (head <= 90) | (head == 0xC3) & (second >= 0x80) & (second <= 0x9E)
         # Text all in capitals has no names to tell.
         small = (second >= 97) | (end - start == 1)
-        name = capital & small & ~begins & ~number
-        kind = np.select([number, unit, name], [1, 2, 3], 0).astype(np.uint64)
-        template = np.where(kind > 0, mix(kind), said)
-        return words._replace(hashes=template), said, kind > 0
+        readings = []
+        for name in (capital & small & ~begins & ~number, capital & small & ~number):
+            kind = np.select([number, unit, name], [1, 2, 3], 0).astype(np.uint64)
+            readings.append((np.where(kind > 0, mix(kind), said), kind > 0))
+        return words, said, [*readings, (said, np.zeros(len(said), bool))]
 
 
 class Question:
     """Where a template window stands in the benchmark, and what fills its placeholders."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.windows: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        words, said, slot = Templates().read(pa.array([text for _, text in items], pa.string()))
-        hashes, first = shingles(words, WINDOW)
+        #: By reading and window length: the item and place of each window hash.
+        self.windows: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        words, said, readings = Templates().read(pa.array([text for _, text in items], pa.string()))
         self.ids = [item for item, _ in items]
         self.sizes = np.diff(words.first)
-        self.said = [said[a:b] for a, b in zip(words.first, words.first[1:])]
-        self.slots = [slot[a:b] for a, b in zip(words.first, words.first[1:])]
-        for item in range(len(items)):
-            for at in range(first[item + 1] - first[item]):
-                if self.slots[item][at : at + WINDOW].sum() <= MOST_SLOTS:
-                    self.windows[int(hashes[first[item] + at])].append((item, at))
-        self.hashes = np.array(sorted(self.windows), np.uint64)
-
-    def covered(self, item: int, hits: list[tuple[int, int]], said: np.ndarray) -> int:
+        spans = list(zip(words.first, words.first[1:]))
+        self.said = [said[a:b] for a, b in spans]
+        self.slots = [[slot[a:b] for a, b in spans] for _, slot in readings]
+        lengths = {min(size, WINDOW) for size in self.sizes.tolist()} - {0}
+        hashes = {(i, n): shingles(words._replace(hashes=template), n) for i, (template, _) in enumerate(readings) for n in lengths}
+        for item, size in enumerate(self.sizes.tolist()):
+            # An item shorter than a window has one of its own length.
+            length = min(size, WINDOW)
+            for at in range(size - length + 1 if size else 0):
+                filled = [int(slots[item][at : at + length].sum()) for slots in self.slots]
+                fitting = [i for i in (0, 1) if filled[i] * WINDOW <= MOST_SLOTS * length and (i == 0 or filled[1] > filled[0])]
+                # Windows of little but placeholders are found by what they say.
+                for reading in fitting if 0 in fitting else [2]:
+                    values, first = hashes[reading, length]
+                    self.windows[reading, length][int(values[first[item] + at])].append((item, at))
+        self.hashes = {key: np.array(sorted(windows), np.uint64) for key, windows in self.windows.items()}
+
+    def covered(self, item: int, hits: list[tuple[int, int, int]], said: np.ndarray) -> int:
         """Most words of the question that one passage of the document repeats consistently."""
-        best, last = 0, -1
-        for at, place in sorted(hits, key=lambda x: (x[1], x[0])):
-            if at <= last or last < 0:
+        best, last, length = 0, -1, min(int(self.sizes[item]), WINDOW)
+        for at, place, reading in sorted(hits, key=lambda x: (x[1], x[0], x[2])):
+            if at < last or last < 0:
                 seen, there, back = set(), {}, {}
             last = at
-            slots = np.flatnonzero(self.slots[item][at : at + WINDOW])
+            slots = np.flatnonzero(self.slots[reading][item][at : at + length])
             pairs = [(int(self.said[item][at + i]), int(said[place + i])) for i in slots]
             if all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs):
                 there.update(pairs)
                 back.update((b, a) for a, b in pairs)
-                seen.update(range(at, min(at + WINDOW, int(self.sizes[item]))))
+                seen.update(range(at, at + length))
                 best = max(best, len(seen))
         return best
 
@@ -106,7 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, do
 
     Returns ``doc_id``, ``item_id`` and ``share``, once for each row of ``docs``
     and item found in it. Null and empty texts match nothing; an item shorter
-    than a window matches only a document that consists of it.
+    than a window matches where all its words follow one another.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("length(trim(text)) > 0")
@@ -124,17 +138,19 @@ def _matcher(items: list[tuple[int, str]], min_share: float):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates, question = Templates(), Question(items)
         for batch in pieces(batches):
-            words, said, _ = templates.read(batch.column("text"))
-            hashes, first = shingles(words, WINDOW)
-            if not len(question.hashes) or not len(hashes):
-                continue
-            near = np.minimum(np.searchsorted(question.hashes, hashes), len(question.hashes) - 1)
-            hits = np.flatnonzero(question.hashes[near] == hashes)
-            rows = np.searchsorted(first, hits, "right") - 1
-            found: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-            for hit, row in zip(hits.tolist(), rows.tolist()):
-                for item, at in question.windows[int(hashes[hit])]:
-                    found[row, item].append((at, int(words.first[row] + hit - first[row])))
+            words, said, readings = templates.read(batch.column("text"))
+            found: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
+            for (reading, length), wanted in question.hashes.items():
+                hashes, first = shingles(words._replace(hashes=readings[reading][0]), length)
+                near = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+                hits = np.flatnonzero(wanted[near] == hashes)
+                rows = np.searchsorted(first, hits, "right") - 1
+                places = words.first[rows] + hits - first[rows]
+                # A text with fewer words than the window has one hash of them all.
+                whole = places + length <= words.first[rows + 1]
+                for hit, row, place in zip(hits[whole].tolist(), rows[whole].tolist(), places[whole].tolist()):
+                    for item, at in question.windows[reading, length][int(hashes[hit])]:
+                        found[row, item].append((at, place, reading))
             out = []
             for (row, item), places in found.items():
                 share = question.covered(item, places, said) / int(question.sizes[item])

@@ -121,6 +121,20 @@ def test_benchmark_questions_are_found_with_other_values(spark, nothing):
     assert benchmark_leaks.find_leaks(nothing, items).count() == 0
 
 
+def _leaks(spark, items, texts):
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id): r.share for r in benchmark_leaks.find_leaks(docs, items).collect()}
+
+
+def test_benchmark_items_of_numbers_short_ones_and_opening_names_are_found(spark):
+    series = "continue the series 2 3 5 7 11 13 17 19 23 29 31 37 41"
+    names = "Anna has 12 apples. Ben has 30 pears."
+    around = " ".join(word_list(90, 20))
+    texts = [f"{around} {series} {around}", f"{around} name the largest moon {around}", f"{around}. Carla has 15 apples. Dan has 41 pears. {around}", around]
+    assert _leaks(spark, [series, "name the largest moon", names], texts) == {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0}
+
+
 def test_chats_are_read_back_from_the_formatted_text(spark):
     # Made-up turns: control strings, escapes, a null text, an unknown role, and turns out of order.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST] \\e \\l <"), (1, 1, "assistant", "<s>a\n"), (2, 1, "assistant", "x"), (2, 0, None, None), (2, 1, "assistant", "x")]
