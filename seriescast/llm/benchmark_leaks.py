@@ -99,22 +99,50 @@ class Question:
         self.hashes = {key: np.array(sorted(windows), np.uint64) for key, windows in self.windows.items()}
 
     def covered(self, item: int, hits: list[tuple[int, int, int]], said: np.ndarray) -> int:
-        """Most words of the question that one passage of the document repeats consistently."""
-        best, last, length = 0, -1, min(int(self.sizes[item]), WINDOW)
-        for at, place, reading in sorted(hits, key=lambda x: (x[1], x[0], x[2])):
-            if at < last or last < 0:
-                seen, there, back = set(), {}, {}
-            last = at
-            slots = np.flatnonzero(self.slots[reading][item][at : at + length])
-            pairs = [(int(self.said[item][at + i]), int(said[place + i])) for i in slots]
-            if all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs):
-                there.update(pairs)
-                back.update((b, a) for a, b in pairs)
-                seen.update(range(at, at + length))
-                best = max(best, len(seen))
+        """Most words of the question that one passage of the document repeats consistently.
+
+        ``hits`` are places in the question and in the document, and the reading.
+        Those with the same shift between the texts belong together; stretches
+        with other shifts add to them if near and filled with the same values.
+        """
+        size = int(self.sizes[item])
+        length = min(size, WINDOW)
+        shifts: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        for at, place, reading in sorted(hits):
+            shifts[place - at].append((at, place, reading))
+        stretches = []
+        for shift, there_hits in shifts.items():
+            seen, there, back = set(), {}, {}
+            for at, place, reading in there_hits:
+                slots = np.flatnonzero(self.slots[reading][item][at : at + length])
+                pairs = [(int(self.said[item][at + i]), int(said[place + i])) for i in slots]
+                if _join_values(there, back, pairs):
+                    seen.update(range(at, at + length))
+            stretches.append((shift, seen, there))
+        stretches.sort(key=lambda x: (-len(x[1]), x[0]))
+        best = len(stretches[0][1])
+        for shift, seen, there in stretches:
+            if best == size:
+                break
+            seen, there = set(seen), dict(there)
+            back = {b: a for a, b in there.items()}
+            for other, more, values in stretches:
+                if 0 < abs(other - shift) <= size and not more <= seen and _join_values(there, back, list(values.items())):
+                    seen |= more
+            best = max(best, len(seen))
         return best
 
 
+def _join_values(there: dict[int, int], back: dict[int, int], pairs: list[tuple[int, int]]) -> bool:
+    """Add ``pairs`` of values to those known in both directions, unless one contradicts them or another."""
+    new, new_back = dict(pairs), {b: a for a, b in pairs}
+    if not all(new[a] == b and new_back[b] == a and there.get(a, b) == b and back.get(b, a) == a for a, b in pairs):
+        return False
+    there.update(new)
+    back.update(new_back)
+    return True
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents that repeat at least ``min_share`` of the words of a ``benchmark`` item (``item_id``, ``text``).
 

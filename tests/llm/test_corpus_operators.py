@@ -135,6 +135,12 @@ def test_benchmark_items_of_numbers_short_ones_and_opening_names_are_found(spark
     assert _leaks(spark, [series, "name the largest moon", names], texts) == {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0}
 
 
+def test_benchmark_items_that_repeat_a_template_are_found_whole(spark):
+    sentence = "on day {} the baker sold {} loaves of fresh bread to people from the next town."
+    item = f"{sentence.format(3, 40)} {sentence.format(5, 62)}"
+    assert _leaks(spark, [item], [item, item.replace("40", "44").replace("62", "71")]) == {(0, 0): 1.0, (1, 0): 1.0}
+
+
 def test_chats_are_read_back_from_the_formatted_text(spark):
     # Made-up turns: control strings, escapes, a null text, an unknown role, and turns out of order.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST] \\e \\l <"), (1, 1, "assistant", "<s>a\n"), (2, 1, "assistant", "x"), (2, 0, None, None), (2, 1, "assistant", "x")]
