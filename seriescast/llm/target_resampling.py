@@ -28,6 +28,9 @@ BUCKETS = 10_000
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BETWEEN_WORDS = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
+#: Scores that are ranked together.
+BAND = 1 << 16
+
 #: Characters split at once; longer texts are cut between words.
 BLOCK = 1 << 19
 
@@ -163,17 +166,21 @@ def resample_to_target(
 def _ranked(scored: DataFrame, eligible, percent: int) -> DataFrame:
     """Number the highest scores among the eligible rows.
 
-    Rows are counted by score, which gives every score its first rank; only rows
-    with equal scores meet in one window. The noise spreads copies of one text
-    over thousands of scores.
+    Rows are counted by band of scores, then by score within the band, which gives
+    every score its first rank; only rows with equal scores meet in one window. The
+    noise spreads copies of one text over thousands of scores.
     """
-    counts = scored.where(eligible).groupBy("score").agg(F.count("*").alias("n"))
-    above = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    drawn = F.floor(F.sum("n").over(Window.partitionBy()) * percent / 100)
-    places = counts.select("score", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("above"), drawn.alias("drawn"))
-    placed = scored.withColumn("eligible", eligible).join(stored(places.where("above < drawn"), "places"), "score", "left")
-    within = F.col("above") + F.row_number().over(Window.partitionBy("score").orderBy("doc_id"))
-    near = placed.where("eligible and above is not null").withColumn("place", within)
+    counts = stored(scored.where(eligible).groupBy("score", F.floor(F.col("score") / BAND).alias("band")).agg(F.count("*").alias("n")), "counts")
+    higher = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    drawn = F.floor(F.sum("size").over(Window.partitionBy()) * percent / 100)
+    bands = counts.groupBy("band").agg(F.sum("n").alias("size")).select("band", F.coalesce(F.sum("size").over(higher), F.lit(0)).alias("higher"), drawn.alias("drawn"))
+    within = Window.partitionBy("band").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    above = F.col("higher") + F.coalesce(F.sum("n").over(within), F.lit(0))
+    places = stored(counts.join(bands.where("higher < drawn"), "band").select("score", above.alias("above"), "drawn").where("above < drawn"), "places")
+
+    placed = scored.withColumn("eligible", eligible).join(places, "score", "left")
+    place = F.col("above") + F.row_number().over(Window.partitionBy("score").orderBy("doc_id"))
+    near = placed.where("eligible and above is not null").withColumn("place", place)
     columns = ["doc_id", "n_features", "weight", "score"]
     rest = placed.where("not eligible or above is null").select(*columns, F.lit(None).cast("long").alias("rank"))
     return near.select(*columns, F.when(F.col("place") <= F.col("drawn"), F.col("place")).cast("long").alias("rank")).unionByName(rest)

@@ -77,6 +77,7 @@ def test_sources_without_words_are_left_out(spark):
 @pytest.mark.parametrize("longest", [1, 3])
 def test_documents_are_drawn_by_gain_and_noise(spark, docs, nothing, monkeypatch, longest):
     monkeypatch.setattr(target_resampling, "BLOCK", 50)  # texts are split in many parts
+    monkeypatch.setattr(target_resampling, "BAND", 5000)  # and scores in many bands
     target = spark.createDataFrame([(" ".join(word_list(i, 30)),) for i in range(105, 110)] + [(None,)], "text string")
     size = 500
 
