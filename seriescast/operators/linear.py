@@ -135,6 +135,22 @@ def holdout_linear_forecast(samples: DataFrame) -> DataFrame:
     return metrics_in_both_units(scored, SERIES_KEYS)
 
 
+TERM_SCHEMA = "term int, coefficient double"
+
+
+def score_with_terms(samples: DataFrame, model: DataFrame) -> DataFrame:
+    """Holdout metrics per series and unit of one linear model for all series.
+
+    ``model`` has one row per term (0 the intercept, k multiplying ``x[k]``), as
+    saved. An empty model predicts nothing and gives no rows.
+    """
+    terms = [row["coefficient"] for row in model.orderBy("term").collect()]
+    test = test_samples(samples).filter(F.lit(bool(terms)))
+    coefficients = F.array(*[F.lit(c) for c in terms or [0.0]])
+    scored = test.withColumn("coefficients", coefficients).withColumn("prediction", linear_prediction())
+    return metrics_in_both_units(scored, SERIES_KEYS)
+
+
 def last_value_baseline(samples: DataFrame) -> DataFrame:
     """Holdout metrics of repeating the last observed value, per series and unit."""
     scored = test_samples(samples).withColumn("prediction", F.element_at("x", -1))

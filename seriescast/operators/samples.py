@@ -131,8 +131,8 @@ def unscale_prices(scaled_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_windows(scaled_rows: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add ``x`` (the previous ``window`` scaled prices, oldest first) and ``keep``.
+def with_windows(scaled_rows: DataFrame, window: int = WINDOW, value: str = "scaled") -> DataFrame:
+    """Add ``x`` (the previous ``window`` values, oldest first; scaled prices by default) and ``keep``.
 
     ``x`` is null on rows with ``idx <= window``. ``keep`` is true for rows
     that are a sample target whose ``x`` and ``y`` hold no null or NaN. The
@@ -142,10 +142,10 @@ def with_windows(scaled_rows: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     w = _series_in_time()
-    lags = F.array(*[F.lag("scaled", k).over(w) for k in range(window, 0, -1)])
+    lags = F.array(*[F.lag(value, k).over(w) for k in range(window, 0, -1)])
     target = F.col("idx") > window
     df = scaled_rows.withColumn("x", F.when(target, lags))
-    clean = F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v)) & is_usable("scaled")
+    clean = F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v)) & is_usable(value)
     return df.withColumn("keep", target & F.coalesce(clean, F.lit(False)))
 
 

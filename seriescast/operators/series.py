@@ -131,15 +131,23 @@ LINE_BLOCK = 65_536
 def index_lines(lines: DataFrame) -> DataFrame:
     """Clean lines numbered per series by time, then arrival, file and line number.
 
-    The buckets are (day, arrival, file, block of line numbers), a prefix of
-    the full order, so even a day re-sent many times, or one file holding a
-    large share of all lines, is numbered in windows of at most one block.
+    Lines are counted per block (day, arrival, file, and range of line numbers).
+    A running total over the days of a series, and one over the blocks of a day,
+    give each block its first number. So no window holds more than a series'
+    days, a day's deliveries or the lines of one block.
     """
-    bucket = F.struct(
-        "time", "received_at", "batch_id", F.floor(F.col("line_no") / LINE_BLOCK).alias("block")
-    )
-    indexed = sequence_index(lines.withColumn("_bucket", bucket), SERIES_KEYS, "_bucket",
-                             ("line_no", "row_id"))
+    day = [*SERIES_KEYS, "time"]
+    block = F.struct("received_at", "batch_id", F.floor(F.col("line_no") / LINE_BLOCK).alias("part"))
+    blocked = lines.withColumn("_block", block)
+    counts = blocked.groupBy(*day, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier_blocks = Window.partitionBy(*day).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy(*SERIES_KEYS).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    days = counts.groupBy(*day).agg(F.sum("_n").alias("_n"))
+    days = days.select(*day, F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_before_day"))
+    in_day = counts.select(*day, "_block", F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)).alias("_in_day"))
+    offsets = in_day.join(days, day).select(*day, "_block", (F.col("_before_day") + F.col("_in_day")).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*day, "_block").orderBy("line_no", "row_id"))
+    indexed = blocked.join(offsets, [*day, "_block"]).withColumn("idx", (F.col("_offset") + place).cast("long"))
     return indexed.select(*SERIES_KEYS, "time", *PRICE_COLUMNS, "idx")
 
 

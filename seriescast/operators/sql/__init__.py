@@ -71,6 +71,9 @@ QUERIES = (
     "replay_lr_schedule",
     "early_stop_replay",
     "training_runs_summary",
+    "price_versions",
+    "forecast_inputs_as_known",
+    "usd_price_series",
 )
 
 _NEEDS = re.compile(r"^--\s*needs:\s*(.+)$", re.MULTILINE)

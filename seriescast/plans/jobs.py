@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from seriescast.operators import (
     approx,
     cleaning,
+    currency,
     forecasts,
+    least_squares,
     linear,
     samples,
     series,
     training_logs,
+    versions,
 )
 from seriescast.operators.common import SERIES_KEYS
 from seriescast.sources.tables import read_table, work_dir, write_and_read_back, write_table
+from seriescast.sources.vendor_csv import read_vendor_files
 
 
 class Tables:
@@ -145,6 +149,11 @@ def ingest_quotes(spark, root):
     return run_ingest(*Tables(spark, root).quotes(), work_dir(spark, "ingest"))
 
 
+def run_vendor_ingest(spark: SparkSession, landing: str) -> DataFrame:
+    """Quote lines of the CSV files delivered under ``landing``, stored as a table with their malformed lines."""
+    return write_and_read_back(read_vendor_files(spark, landing), f"{work_dir(spark, 'vendor-lines')}/quote_lines")
+
+
 def quote_arrival_summary(spark, root):
     """Per feed and arrival month: files by kind, lines, late and quarantined lines."""
     t = Tables(spark, root)
@@ -236,6 +245,21 @@ def cross_source_price_spread(spark, root):
     return series.cross_source_price_spread(_closing(Tables(spark, root)))
 
 
+def price_versions(spark, root):
+    """Every value each daily price ever had, with the time it was in force, written as a table."""
+    lines = cleaning.clean_lines(*Tables(spark, root).quotes())
+    return write_and_read_back(versions.price_versions(lines), f"{work_dir(spark, 'versions')}/price_versions")
+
+
+def usd_price_series(spark, root):
+    """Metal and future prices in US dollars, at the latest exchange rate of their day."""
+    t = Tables(spark, root)
+    medians = series.cross_source_price_spread(_closing(t)).select("symbol", "time", "median_price")
+    # Prices and rates both come from the medians, so these are computed once.
+    stored = write_and_read_back(medians, f"{work_dir(spark, 'usd')}/median_prices")
+    return currency.usd_price_series(stored, t.instruments)
+
+
 def rolling_volatility(spark, root):
     """Daily log returns and their 30-row rolling volatility per series."""
     return series.rolling_volatility(_closing(Tables(spark, root)))
@@ -366,9 +390,46 @@ def holdout_linear_forecast(spark, root):
     return linear.holdout_linear_forecast(_samples(Tables(spark, root)))
 
 
+def walk_forward_backtest(spark, root):
+    """Errors of the 30-lag linear forecaster in every year, fitted on the years before it."""
+    windowed = samples.with_windows(_closing(Tables(spark, root)), value="price")
+    out = work_dir(spark, "walk-forward")
+    stored = write_and_read_back(least_squares.price_samples(windowed), f"{out}/samples")
+    return least_squares.walk_forward_scores(stored, least_squares.walk_forward_models(stored))
+
+
+def run_pooled_fit(stored_samples: DataFrame, out: str) -> None:
+    """Fit one linear forecaster on the train samples of all series and save it at ``{out}/model``.
+
+    One row per term: 0 the intercept, k the coefficient of ``x[k]``. Without
+    train samples the table is empty.
+    """
+    fitted = least_squares.fit_pooled(linear.train_samples(stored_samples), out)
+    terms = list(enumerate(fitted[1])) if fitted else []
+    write_table(stored_samples.sparkSession.createDataFrame(terms, linear.TERM_SCHEMA), f"{out}/model")
+
+
+def pooled_linear_forecast(spark, root):
+    """Holdout metrics per series of one linear forecaster fitted over all series together."""
+    out = work_dir(spark, "pooled")
+    stored = run_prepare(_closing(Tables(spark, root)), f"{out}/prepared")
+    run_pooled_fit(stored, out)
+    model = spark.read.schema(linear.TERM_SCHEMA).parquet(f"{out}/model")
+    return linear.score_with_terms(stored, model)
+
+
 # Stored forecasts ---------------------------------------------------------------
 
 
+def forecast_inputs_as_known(spark, root):
+    """The price window each stored forecast could have seen when issued, and prices revised since."""
+    t = Tables(spark, root)
+    out = work_dir(spark, "known-inputs")
+    history = versions.price_versions(cleaning.clean_lines(*t.quotes()), values=("price",))
+    stored = write_and_read_back(history, f"{out}/price_versions")
+    return versions.forecast_inputs_as_known(t.forecasts, stored, out)
+
+
 def _scored(t: Tables) -> DataFrame:
     return forecasts.scored_forecasts(t.forecasts, _closing(t))
 
