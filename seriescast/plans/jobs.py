@@ -499,145 +499,3 @@ def training_runs_summary(spark, root):
     """Per instrument and model: runs, restarted runs and best losses."""
     t = Tables(spark, root)
     return training_logs.training_runs_summary(t.fit_runs, t.fit_traces)
-
-
-# Recurrent forecaster ---------------------------------------------------------------
-#
-# Training is the expensive step, so the jobs below share one trained model
-# table per (session, folder): the first job trains and writes it under the
-# checkpoint directory, and later jobs reload it, as the project's own flow
-# reloads the saved best model for scoring.
-
-_TRAINED: dict = {}
-
-
-def _checkpoint_base(spark) -> str:
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
-def _trained(spark, root):
-    """Stored samples, per-series models and the saved-and-reloaded weights."""
-    from seriescast.models import forecaster
-
-    key = (_checkpoint_base(spark), root)
-    if key not in _TRAINED:
-        t = Tables(spark, root)
-        out = work_dir(spark, "forecaster")
-        daily = write_and_read_back(_closing(t), f"{out}/daily_series")
-        stored_samples = run_prepare(daily, f"{out}/prepared")
-        models = forecaster.train_per_series(stored_samples, f"{out}/training")
-        write_table(forecaster.training_history(models), f"{out}/history")
-        stats = samples.minmax_stats(daily)
-        forecaster.save_forecaster(models, stats, f"{out}/model")
-        _TRAINED[key] = (out, daily, stored_samples, models)
-    out, daily, stored_samples, models = _TRAINED[key]
-    reloaded = forecaster.load_forecaster(spark, f"{out}/model")
-    return out, daily, stored_samples, models, reloaded
-
-
-def _test(stored_samples: DataFrame) -> DataFrame:
-    return stored_samples.filter(F.col("role") == "test")
-
-
-def _predictions(spark, root) -> DataFrame:
-    from seriescast.models import forecaster
-
-    out, _, stored_samples, _, reloaded = _trained(spark, root)
-    key = (_checkpoint_base(spark), root, "predictions")
-    if key not in _TRAINED:
-        preds = forecaster.predict_series(_test(stored_samples), reloaded)
-        _TRAINED[key] = write_and_read_back(preds, f"{out}/predictions")
-    return _TRAINED[key]
-
-
-def train_forecaster(spark, root):
-    """Per-series recurrent training; the stored loss history (one row per series and epoch)."""
-    from seriescast.models.forecaster import HISTORY_SCHEMA
-
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{_trained(spark, root)[0]}/history")
-
-
-def save_forecaster(spark, root):
-    """The saved weights table of every trained series, as reloaded."""
-    return _trained(spark, root)[4]
-
-
-def evaluate_forecaster(spark, root):
-    """Holdout metrics of the reloaded best models, in scaled and price units."""
-    from seriescast.models import forecaster
-
-    return forecaster.evaluate(_predictions(spark, root))
-
-
-def model_roundtrip_check(spark, root):
-    """Predictions of every model before saving and after reloading, compared."""
-    from seriescast.models import forecaster
-
-    _, _, stored_samples, models, reloaded = _trained(spark, root)
-    test = _test(stored_samples)
-    before = forecaster.predict_series(test, forecaster.weights_table(models))
-    after = forecaster.predict_series(test, reloaded)
-    return forecaster.compare_predictions(reloaded, before, after)
-
-
-def forecast_table(spark, root):
-    """Chart data: training values, test actuals and test predictions on one date axis."""
-    return _forecast_table(spark, root)
-
-
-def _forecast_table(spark, root):
-    _, daily, _, _, _ = _trained(spark, root)
-    preds = _predictions(spark, root).select(
-        *SERIES_KEYS, "idx", F.col("prediction").alias("prediction_scaled")
-    )
-    rows = samples.with_scaling(samples.with_split(daily))
-    joined = rows.join(preds, [*SERIES_KEYS, "idx"], "left")
-    return joined.select(
-        *SERIES_KEYS,
-        "time",
-        "idx",
-        "split",
-        F.col("scaled").alias("actual_scaled"),
-        F.col("price").alias("actual_price"),
-        "prediction_scaled",
-        samples.unscale_value("prediction_scaled", "lo", "hi").alias("prediction_price"),
-    )
-
-
-def holdout_forecast(spark, root):
-    """The whole job: raw quotes to holdout metrics per series with the recurrent model.
-
-    Writes the clean daily series, samples, models, history, predictions,
-    metrics and the chart tables under one run folder.
-    """
-    from seriescast.models import forecaster
-
-    out = _trained(spark, root)[0]
-    metrics = write_and_read_back(forecaster.evaluate(_predictions(spark, root)), f"{out}/metrics")
-    write_table(price_history_table(spark, root), f"{out}/charts/price_history")
-    write_table(_forecast_table(spark, root), f"{out}/charts/forecast")
-    return metrics
-
-
-def fit_shared_forecaster(spark, root):
-    """One recurrent model over all series' windows, scored on every series' test windows."""
-    from seriescast.models import forecaster
-
-    out = work_dir(spark, "shared")
-    stored = run_prepare(_closing(Tables(spark, root)), f"{out}/prepared")
-    params, history = forecaster.train_shared(stored, f"{out}/training")
-    model = spark.createDataFrame(
-        forecaster.shared_weights_rows(params), "layer int, role string, shape array<int>, "
-        "n_values long, values array<double>"
-    )
-    write_table(model, f"{out}/model")
-    write_table(
-        spark.createDataFrame(
-            [(int(e), float(lo), float(v), float(r)) for e, lo, v, r in history],
-            "epoch int, loss double, val_loss double, lr double",
-        ),
-        f"{out}/history",
-    )
-    preds = forecaster.predict_shared(_test(stored), params, forecaster.NetworkSpec())
-    preds = write_and_read_back(preds, f"{out}/predictions")
-    return forecaster.evaluate(preds)

@@ -145,8 +145,8 @@ def write_and_read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables under the session's checkpoint directory.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for this library's tables under the session's checkpoint directory.
 
     The checkpoint directory (``spark.checkpoint.dir`` or the one set with
     ``setCheckpointDir``) is the shared folder a cluster names for such data;
@@ -159,4 +159,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir or call setCheckpointDir"
         )
-    return f"{base.rstrip('/')}/seriescast/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/seriescast"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables in the shared folder."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

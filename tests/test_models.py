@@ -123,10 +123,10 @@ def test_shared_model_trains_on_all_series_and_resumes(spark, tmp_path):
     policy = lstm.TrainingPolicy(learning_rate=3e-3, max_epochs=25)
     samples = _sine_samples(spark, spec.window)
     out = str(tmp_path / "shared")
-    params, history = forecaster.train_shared(samples, out, spec, policy, seed=1, shards=3)
+    params, history = forecaster.train_shared(samples, out, spec, policy, seed=1, shard_rows=600)
     assert [int(h[0]) for h in history] == list(range(1, len(history) + 1))
     assert all(math.isfinite(h[1]) and math.isfinite(h[2]) for h in history)
-    again, history_again = forecaster.train_shared(samples, out, spec, policy, seed=1, shards=3)
+    again, history_again = forecaster.train_shared(samples, out, spec, policy, seed=1, shard_rows=600)
     assert history_again == history
     test = samples.filter("role = 'test'")
     preds = forecaster.predict_shared(test, params, spec).toPandas()
@@ -136,6 +136,22 @@ def test_shared_model_trains_on_all_series_and_resumes(spark, tmp_path):
     assert learned < naive
 
 
+def test_shared_model_does_not_depend_on_the_layout_of_the_work(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecaster, "FAN_IN", 2)  # weights are added up in several stages
+    policy = lstm.TrainingPolicy(max_epochs=2)
+    samples = _sine_samples(spark, SMALL.window, n=150, test=20)
+    params, history = forecaster.train_shared(samples.repartition(2), str(tmp_path / "a"), SMALL, policy, shard_rows=80)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        other, other_history = forecaster.train_shared(samples.repartition(5, "x"), str(tmp_path / "b"), SMALL, policy, shard_rows=80)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert history == other_history and all(np.array_equal(a, b) for a, b in zip(params, other))
+
+
 def test_every_model_is_compared_also_without_samples(spark):
     models = spark.createDataFrame([(1, "A"), (1, "A"), (1, "B"), (2, "A")], "source_id long, symbol string")
     schema = "source_id long, symbol string, idx long, prediction double"
