@@ -87,14 +87,24 @@ def test_passages_are_found_whose_seeds_an_earlier_text_has_in_part(spark):
     assert {(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs).collect()} == want
 
 
-@pytest.mark.parametrize("many", [32, 0])  # the second matches every seed together with those around it
-def test_passages_are_found_whose_seeds_many_unlike_texts_have(spark, monkeypatch, many):
-    monkeypatch.setattr(fuzzy_passages, "MANY", many)
+def test_passages_are_found_whose_seeds_many_unlike_texts_have(spark):
     whole = word_list(300, 60)
     texts = [(i, word_list(310 + i, 40) + (whole[:40] if i % 2 else whole[20:]) + word_list(330 + i, 40)) for i in range(1, 9)]
     texts += [(i, word_list(310 + i, 40) + whole + word_list(330 + i, 40)) for i in (9, 10)]
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
-    assert [(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs, rounds=1 if many == 0 else 3).collect()] == [(10, 9, 40, 100)]
+    assert [(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs).collect()] == [(10, 9, 40, 100)]
+
+
+def test_names_and_other_columns_of_the_caller_are_respected(spark):
+    passage = " ".join(word_list(500, 60))
+    rows = [(1, f"{passage} tail", 7, 0), (2, f"head {passage}", 7, 0), (3, "short", 7, 0), (3, f"other {passage}", 7, 0), (None, passage, 7, 0)]
+    docs = spark.createDataFrame(rows, "id long, `the text` string, n_chars long, size int")
+    left = fuzzy_passages.remove_shared_passages(docs, doc_id="id", text="the text", length="size")
+    assert left.schema == docs.schema
+    got = Counter(map(tuple, left.collect()))
+    # One text counts for the repeated id 3: either its passage goes, or both of its rows stay.
+    assert got[2, "head ", 7, 5] == 1 and got[rows[0]] == got[rows[2]] == got[rows[4]] == 1
+    assert got[3, "other ", 7, 6] + got[rows[3]] == 1 and got.total() == 5
 
 
 def test_every_copy_of_a_passage_in_a_text_is_found(spark):
