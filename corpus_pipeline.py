@@ -19,6 +19,12 @@ from seriescast.llm.subword_sampling import sample_segmentations
 from seriescast.llm.vocabulary import read_model
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` but for the ids in ``found``. These are stored first, so Spark sees whether they are few enough to broadcast."""
+    dropped = stored(found.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the learned quality rules reject."""
     judged = apply_quality_rules(docs, spark.read.parquet(f"{root}/labels.parquet"))
@@ -27,8 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group that is alike in its five-word strings."""
-    dropped = near_duplicates(docs, shingle_words=5).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicates(docs, shingle_words=5).where("not kept"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,8 +43,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
