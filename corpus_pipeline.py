@@ -38,7 +38,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has too."""
-    return remove_shared_passages(docs, length="n_chars")
+    return remove_shared_passages(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
