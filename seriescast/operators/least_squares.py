@@ -142,3 +142,44 @@ def walk_forward_scores(samples: DataFrame, models: DataFrame) -> DataFrame:
     )
     metrics = errors.select(*SERIES_KEYS, "year", "n_train", metric_struct().alias("_m"), "naive_mse")
     return metrics.select(*SERIES_KEYS, "year", "n_train", F.col("_m.n").alias("n_test"), "_m.mse", "_m.mape", "naive_mse")
+
+
+def squared_error(factor: np.ndarray, coefficients: np.ndarray) -> float:
+    """Sum of squared errors of a model over all samples behind a factor."""
+    return float(np.sum((factor @ np.concatenate([-coefficients, [1.0]])) ** 2))
+
+
+def window_errors(samples: DataFrame, windows: Sequence[int], min_fit: int = 250) -> DataFrame:
+    """Validation and test errors of the regression on the latest prices, for each length in ``windows``.
+
+    ``samples`` hold a ``role`` and as many inputs ``x`` as the longest window.
+    They are reduced once, to a factor per series and role. A shorter window uses
+    some of the columns of the same factor, and errors follow from it as well.
+    ``chosen`` marks the window with the least validation error (ties: the
+    shorter). Series with fewer than ``min_fit`` fit samples or without
+    validation or test samples are left out.
+    """
+    columns = ["source_id", "symbol", "window", "n_fit", "val_mse", "test_mse", "chosen"]
+
+    def reduce_role(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        factor = reduce_rows(sample_rows(pdf["x"], pdf["y"]))
+        return pd.DataFrame([(*key, len(pdf), factor.ravel().tolist())], columns=["source_id", "symbol", "role", "n", "factor"])
+
+    def compare(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        n = dict(zip(pdf["role"], pdf["n"].tolist()))
+        if n.get("fit", 0) < min_fit or "validation" not in n or "test" not in n:
+            return pd.DataFrame(columns=columns)
+        width = int(np.sqrt(len(pdf["factor"].iloc[0])))
+        factors = {role: np.reshape(f, (width, width)) for role, f in zip(pdf["role"], pdf["factor"])}
+        rows = []
+        for window in sorted(windows):
+            used = [0, *range(width - 1 - window, width)]
+            b = solve_factor(factors["fit"][:, used], n["fit"])
+            val, test = (squared_error(factors[role][:, used], b) / n[role] for role in ("validation", "test"))
+            rows.append([*key, window, n["fit"], val, test, False])
+        min(rows, key=lambda row: row[4])[-1] = True
+        return pd.DataFrame(rows, columns=columns)
+
+    series = "source_id long, symbol string"
+    by_role = samples.groupBy(*SERIES_KEYS, "role").applyInPandas(reduce_role, f"{series}, role string, n long, factor array<double>")
+    return by_role.groupBy(*SERIES_KEYS).applyInPandas(compare, f"{series}, window int, n_fit long, val_mse double, test_mse double, chosen boolean")

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriescast.functions.metrics import metrics_in_both_units
+from seriescast.functions.metrics import metric_partials, metrics_in_both_units
+from seriescast.functions.parsing import is_usable
 from seriescast.operators.common import SERIES_KEYS
 from seriescast.functions.shipping import ship_by_value
 from seriescast.operators.samples import unscale_value
@@ -25,6 +26,9 @@ ship_by_value(__name__)
 
 TRAIN_ROLES = ("fit", "validation")
 
+# Train samples below which a backtest doesn't trust the all-lags regression.
+MIN_TRAIN = 250
+
 
 def train_samples(samples: DataFrame) -> DataFrame:
     return samples.filter(F.col("role").isin(*TRAIN_ROLES))
@@ -122,8 +126,12 @@ def fit_linear_30_lag(samples: DataFrame) -> DataFrame:
 
 def linear_prediction(coefficients="coefficients", x="x"):
     """``b0 + sum_k b_k * x_k`` as a higher-order expression."""
-    b = F.col(coefficients)
-    terms = F.zip_with(F.slice(b, 2, 1 << 20), F.col(x), lambda c, v: c * v)
+    return _predict(F.col(x), F.col(coefficients))
+
+
+def _predict(x: Column, b: Column | None = None) -> Column:
+    b = F.col("coefficients") if b is None else b
+    terms = F.zip_with(F.slice(b, 2, 1 << 20), x, lambda c, v: c * v)
     return F.element_at(b, 1) + F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
 
 
@@ -135,6 +143,36 @@ def holdout_linear_forecast(samples: DataFrame) -> DataFrame:
     return metrics_in_both_units(scored, SERIES_KEYS)
 
 
+def with_future(frame: DataFrame, steps: int = 10) -> DataFrame:
+    """Test samples of ``frame`` with ``future``: the scaled prices of the target row and those after it."""
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("time")
+    ahead = F.array(*[F.lead("scaled", h).over(w) for h in range(steps)])
+    return frame.withColumn("future", ahead).filter(F.col("role") == "test").select(*SERIES_KEYS, "idx", "x", "future", "lo", "hi")
+
+
+def horizon_errors(test: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """Errors in price units of forecasting several rows ahead, per series and number of rows.
+
+    Each prediction becomes the latest input of the next one, so no price from
+    the target row on is ever used. ``test`` comes from :func:`with_future`.
+    ``naive_mse`` is the error of repeating the last known price.
+    """
+    # F.aggregate carries the window along and appends each prediction to it.
+    n = F.size("x")
+    fed = F.aggregate("future", F.col("x"), lambda seen, _: F.concat(seen, F.array(_predict(F.slice(seen, -n, n)))))
+    predicted = test.join(coefficients, list(SERIES_KEYS)).withColumn("_fed", fed)
+    pairs = F.arrays_zip(F.slice("_fed", n + 1, F.size("future")).alias("p"), F.col("future").alias("y"))
+    rows = predicted.select(*SERIES_KEYS, "lo", "hi", F.element_at("x", -1).alias("last"), F.posexplode(pairs).alias("_h", "_pair"))
+    scored = rows.filter(is_usable(F.col("_pair.y"))).select(
+        *SERIES_KEYS,
+        (F.col("_h") + 1).alias("horizon"),
+        *[(v * (F.col("hi") - F.col("lo")) + F.col("lo")).alias(name) for name, v in (("y", F.col("_pair.y")), ("p", F.col("_pair.p")), ("last", F.col("last")))],
+    )
+    naive = F.col("y") - F.col("last")
+    errors = scored.groupBy(*SERIES_KEYS, "horizon").agg(*metric_partials("y", "p"), F.avg(naive * naive).alias("naive_mse"))
+    return errors.select(*SERIES_KEYS, "horizon", F.col("n").cast("long").alias("n"), "mse", "mape", "naive_mse")
+
+
 TERM_SCHEMA = "term int, coefficient double"
 
 

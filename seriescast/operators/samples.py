@@ -18,6 +18,7 @@ from seriescast.operators.common import SERIES_KEYS
 HOLDOUT_YEAR = 2021
 WINDOW = 30
 VALIDATION_FRACTION = 0.1
+WINDOW_CHOICES = (5, 10, 20, 30, 60)
 
 
 def _series() -> Window:

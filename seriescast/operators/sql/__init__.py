@@ -74,6 +74,7 @@ QUERIES = (
     "price_versions",
     "forecast_inputs_as_known",
     "usd_price_series",
+    "trade_on_forecasts",
 )
 
 _NEEDS = re.compile(r"^--\s*needs:\s*(.+)$", re.MULTILINE)

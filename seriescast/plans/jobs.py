@@ -398,6 +398,24 @@ def walk_forward_backtest(spark, root):
     return least_squares.walk_forward_scores(stored, least_squares.walk_forward_models(stored))
 
 
+def tune_window_length(spark, root):
+    """Errors of the linear forecaster for several window lengths, and the one that validation chooses."""
+    split = samples.with_split(_closing(Tables(spark, root)))
+    longest = max(samples.WINDOW_CHOICES)
+    rows = samples.with_roles(samples.with_windows(split, longest, value="price")).filter("keep")
+    return least_squares.window_errors(rows.select(*SERIES_KEYS, "role", "x", F.col("price").alias("y")), samples.WINDOW_CHOICES)
+
+
+def horizon_backtest(spark, root):
+    """Errors of the 30-lag linear forecaster one to ten rows ahead, fed with its own predictions."""
+    frame = _frame(Tables(spark, root))
+    stored = write_and_read_back(frame.select(*SERIES_KEYS, "idx", "time", "role", "x", "scaled", "lo", "hi"), f"{work_dir(spark, 'horizon')}/frame")
+    train = linear.train_samples(stored).withColumn("y", F.col("scaled"))
+    enough = train.groupBy(*SERIES_KEYS).count().filter(F.col("count") >= linear.MIN_TRAIN)
+    fitted = linear.fit_linear_lags(train.join(enough, list(SERIES_KEYS), "left_semi"))
+    return linear.horizon_errors(linear.with_future(stored), fitted)
+
+
 def run_pooled_fit(stored_samples: DataFrame, out: str) -> None:
     """Fit one linear forecaster on the train samples of all series and save it at ``{out}/model``.
 
@@ -459,6 +477,13 @@ def approx_error_quantiles(spark, root):
     return forecasts.approx_error_quantiles(_scored(Tables(spark, root)))
 
 
+def trade_on_forecasts(spark, root):
+    """What each stored model would have earned by holding only on days it forecast a rise."""
+    t = Tables(spark, root)
+    daily = write_and_read_back(_closing(t), f"{work_dir(spark, 'trade')}/daily")
+    return forecasts.trade_on_forecasts(forecasts.scored_forecasts(t.forecasts, daily), daily)
+
+
 def forecast_error_by_month(spark, root):
     """Monthly error of stored forecasts per series and model, to watch for degradation."""
     return forecasts.forecast_error_by_month(_scored(Tables(spark, root)))
