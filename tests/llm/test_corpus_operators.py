@@ -7,6 +7,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from llm.texts import DOCUMENTS, odd_documents, word_list
@@ -223,3 +225,33 @@ def test_language_model_base_scores_and_probabilities(docs, nothing):
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
         assert r.score < 0 and (r.doc_id != 12 or r.score > r.base_score)
     assert language_model.score_texts(nothing, training).count() == 0
+
+
+def test_code_probabilities_add_up_to_one(monkeypatch):
+    monkeypatch.setattr(language_model, "CODE_BITS", 4)
+    draw = np.random.default_rng(1)
+    hasher = language_model.PrefixHasher(fold_case=True)
+    tokens = language_model.find_tokens(pa.array(["a b c a b d a b", None, "c"]), hasher)
+    codes = draw.integers(0, 50, (2, language_model.COMMON, 16))
+    after = np.stack([language_model._subtrees(c).ravel() for c in codes])
+    entries, times = np.zeros(language_model.PHRASES, np.uint32), np.zeros(language_model.PHRASES, np.int64)
+    language_model.follow(entries, times, *language_model.last_two_words(tokens))
+    sets = (4, language_model.GATES)
+    weights, refined = draw.normal(0.3, 0.2, (*sets, language_model.PREDICTORS)), np.tile(language_model.UNREFINED, (*sets, 1))
+    mixer = language_model.Mixer(tokens.hashes[:2], language_model._subtrees(codes[0].sum(0)[None]).ravel(), after, entries, times, weights, refined)
+    for at in (0, 5, 8, 10):
+        total = 0.0
+        for code in range(16):
+            hashes = tokens.hashes.copy()
+            hashes[at] = code << 60
+            total += math.exp(mixer.log_probabilities(tokens._replace(hashes=hashes))[at])
+        assert total == pytest.approx(1, abs=1e-5)
+
+
+def test_language_model_foretells_unseen_texts_better_than_word_counts(spark):
+    phrases = [" ".join(word_list(i, 8)) for i in range(40)]
+    texts = [(i, " ".join(phrases[i * j * j % 40] for j in range(1, 12))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    scored = language_model.score_texts(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 > 0"))
+    ours, base = scored.selectExpr("sum(score)", "sum(base_score)").first()
+    assert ours > 0.6 * base
