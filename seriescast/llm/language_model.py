@@ -15,7 +15,6 @@ from __future__ import annotations
 import pickle
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -47,10 +46,6 @@ PREDICTORS = 5
 #: and whether the last two words suggest the code not at all, once, 2-7 times or more often.
 GATES = 16
 
-#: Mixing weights are learned from one stretch of training text (about 1 MB) or of its distinct words in this many, in
-#: all parts of the corpus. The counts cover everything.
-LEARN_EVERY = 16
-
 #: Contexts within a word that predict its bytes, and the slots for the hashed counts of each.
 CONTEXTS = 5
 SLOTS = 1 << 18
@@ -387,7 +382,7 @@ PARAMETERS = "at int, value double, bits long"
 
 
 def fit_mixer(texts: DataFrame, common: np.ndarray) -> Mixer:
-    """Counts of all tokens of ``texts`` by context, and weights learned in every part of them."""
+    """Counts of all tokens of ``texts`` by context, and weights learned from all of them."""
     # Of what the tasks have found to follow two words, the most frequent entry stays. One shuffle by slot serves both sums.
     found = texts.mapInArrow(_context_counter(common), "slot int, entry int, n long").repartition("slot").groupBy("slot", "entry").agg(F.sum("n").alias("n"))
     both = F.shiftleft("n", 32) + F.col("entry").cast("long") + F.lit(1 << 31)
@@ -410,7 +405,7 @@ def fit_mixer(texts: DataFrame, common: np.ndarray) -> Mixer:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = unpacked(sent)
         hasher, learners = PrefixHasher(fold_case=True), [Learner(w, r) for w, r in zip(start.weights, start.refined)]
-        for batch in islice(pieces(batches), None, None, LEARN_EVERY):
+        for batch in pieces(batches):
             start.learn(find_tokens(batch.column("text"), hasher), learners)
         if learners[0].bits:
             yield _parameters(np.stack([x.weights for x in learners]), np.stack([x.refined for x in learners]), learners[0].bits)
@@ -442,7 +437,7 @@ def fit_spelling(words: DataFrame) -> Spelling:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ones, seen, start = unpacked(sent)
         learner = Learner(start.weights, start.refined)
-        for batch in islice(batches, None, None, LEARN_EVERY):
+        for batch in batches:
             learn_spelling(ones, seen, batch.column("word").to_pylist(), learner)
         if learner.bits:
             yield _parameters(learner.weights, learner.refined, learner.bits)

@@ -255,3 +255,15 @@ def test_language_model_foretells_unseen_texts_better_than_word_counts(spark):
     scored = language_model.score_texts(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 > 0"))
     ours, base = scored.selectExpr("sum(score)", "sum(base_score)").first()
     assert ours > 0.6 * base
+
+
+def test_mixing_weights_are_learned_from_every_stretch_of_text(spark):
+    """Only the second stretch repeats words, so only it can teach what to do after repeated ones."""
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        texts = spark.createDataFrame([("",), ("one two three four " * 200,)], "text string").coalesce(1)
+        mixer = language_model.fit_mixer(texts, np.zeros(0, np.uint64))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert (mixer.weights[:, 15] != [0.0, 0.5, 0.3, 0.2, 1.0]).any()
