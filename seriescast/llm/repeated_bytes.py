@@ -1,8 +1,9 @@
 """Removing every long byte string that occurs more than once, anywhere in a corpus.
 
-Each window of ``LENGTH`` bytes has an anchor: the short string in it with the
+Each window of ``LENGTH`` bytes has an anchor: the shorter string in it with the
 smallest hash. Equal windows have equal anchors at the same place, so only texts
-around anchors that occur twice need to meet. There, suffixes are sorted by
+around anchors that occur twice need to meet. Anchors are long enough that common
+phrases, which a large corpus is full of, don't make texts meet. There, suffixes are sorted by
 merging; two suffixes are compared by a binary search for their common beginning
 over prefix hashes, and equal neighbours are verified byte by byte.
 """
@@ -21,7 +22,7 @@ from seriescast.llm.storage import stored
 from seriescast.llm.words import PrefixHasher, pieces, text_bytes
 
 LENGTH = 200
-ANCHOR = 24
+ANCHOR = 80
 
 #: Longest part of a text handled at once; positions in it fit the low bits of an anchor's rank.
 SECTION = 1 << 23
@@ -41,7 +42,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), F.xxhash64(doc_id, whole).alias("row"))
-    runs = rows.where(F.octet_length("text") >= LENGTH).select("row", "text").mapInArrow(_anchored_runs, _RUN)
+    # Both the count of anchors and the join with it read the runs, so these are found once.
+    runs = stored(rows.where(F.octet_length("text") >= LENGTH).select("row", "text").mapInArrow(_anchored_runs, _RUN), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(runs.join(anchors.select("anchor"), "anchor"), "shared-runs")
 

@@ -68,6 +68,17 @@ def test_repeated_strings_are_removed_from_every_place(docs, nothing, monkeypatc
     assert repeated_bytes.remove_repeats(nothing).count() == 0
 
 
+def test_texts_with_common_phrases_are_not_compared():
+    """Texts of 60-byte phrases in a new order each have no long string in common, so they need not meet."""
+    rng = np.random.default_rng(5)
+    phrases = ["".join(rng.choice(list("abcdefghij "), 60)) for _ in range(40)]
+    texts = ["".join(phrases[i] for i in rng.permutation(40)[:20]) for _ in range(30)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(30), pa.int64()), pa.array(texts)], ["row", "text"])
+    runs = pa.Table.from_batches(repeated_bytes._anchored_runs(iter([batch]))).to_pandas()
+    alone = runs.groupby("anchor")["row"].transform("size") == 1
+    assert len(runs) > 300 and alone.mean() > 0.8
+
+
 def test_shared_passages_are_found_and_cut_once(docs, nothing):
     found = {(r.doc_id, r.other_id) for r in fuzzy_passages.shared_passages(docs).collect()}
     assert {(2, 1), (3, 1), (5, 4)} <= found and not {1, 4, 6, 10, 14} & {a for a, _ in found}
