@@ -14,8 +14,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriescast.functions.metrics import metric_partials, metric_struct
 from seriescast.functions.shipping import ship_by_value
@@ -101,6 +103,39 @@ def fit_pooled(samples: DataFrame, out: str) -> tuple[int, list[float]] | None:
     return n, solve_factor(merge_factors([r["factor"] for r in last]), n).tolist()
 
 
+def sample_factors(samples: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Factors of the samples (``x``, ``y``) of each group ``by`` and their number ``n``; a group may have several.
+
+    Tasks reduce the samples as they come, in whatever order. So only factors are
+    sorted and shuffled, never the samples, which are as wide as their window.
+    """
+    fields = [T.StructField("n", T.LongType()), T.StructField("width", T.LongType()), T.StructField("factor", T.ArrayType(T.DoubleType()))]
+    schema = T.StructType([*[samples.schema[c] for c in by], *fields])
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.select(list(by))
+            inputs = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            rows = np.column_stack([np.ones(len(inputs)), inputs, batch.column("y").to_numpy(zero_copy_only=False)])
+            group = keys.to_pandas().groupby(list(by), sort=False, dropna=False).ngroup().to_numpy()
+            order = np.argsort(group, kind="stable")
+            first = np.flatnonzero(np.diff(group[order], prepend=-1))
+            parts = np.split(rows[order], first[1:])
+            factors = [np.linalg.qr(part, mode="r").ravel() if len(part) > part.shape[1] else part.ravel() for part in parts]
+            columns = [pa.array([len(part) for part in parts], pa.int64()), pa.array([rows.shape[1]] * len(parts), pa.int64()), pa.array(factors, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays([*keys.take(pa.array(order[first])).columns, *columns], schema.names)
+
+    return samples.select(*by, "x", "y").mapInArrow(reduce_batches, schema)
+
+
+def group_factor(parts: pd.DataFrame) -> tuple[int, np.ndarray]:
+    """Number of samples and square factor of a group from its rows of :func:`sample_factors`."""
+    rows = [np.reshape(factor, (-1, width)) for width, factor in zip(parts["width"], parts["factor"])]
+    return int(parts["n"].sum()), reduce_rows(np.vstack(rows))
+
+
 def price_samples(windowed: DataFrame) -> DataFrame:
     """Samples in price units with their year; ``windowed`` rows carry ``x`` and ``keep`` over prices."""
     return windowed.filter("keep").select(*SERIES_KEYS, F.year("time").alias("year"), "x", F.col("price").alias("y"))
@@ -153,7 +188,7 @@ def window_errors(samples: DataFrame, windows: Sequence[int], min_fit: int = 250
     """Validation and test errors of the regression on the latest prices, for each length in ``windows``.
 
     ``samples`` hold a ``role`` and as many inputs ``x`` as the longest window.
-    They are reduced once, to a factor per series and role. A shorter window uses
+    They are reduced once, to factors per series and role. A shorter window uses
     some of the columns of the same factor, and errors follow from it as well.
     ``chosen`` marks the window with the least validation error (ties: the
     shorter). Series with fewer than ``min_fit`` fit samples or without
@@ -161,16 +196,12 @@ def window_errors(samples: DataFrame, windows: Sequence[int], min_fit: int = 250
     """
     columns = ["source_id", "symbol", "window", "n_fit", "val_mse", "test_mse", "chosen"]
 
-    def reduce_role(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        factor = reduce_rows(sample_rows(pdf["x"], pdf["y"]))
-        return pd.DataFrame([(*key, len(pdf), factor.ravel().tolist())], columns=["source_id", "symbol", "role", "n", "factor"])
-
     def compare(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        n = dict(zip(pdf["role"], pdf["n"].tolist()))
+        n = pdf.groupby("role")["n"].sum().to_dict()
         if n.get("fit", 0) < min_fit or "validation" not in n or "test" not in n:
             return pd.DataFrame(columns=columns)
-        width = int(np.sqrt(len(pdf["factor"].iloc[0])))
-        factors = {role: np.reshape(f, (width, width)) for role, f in zip(pdf["role"], pdf["factor"])}
+        width = int(pdf["width"].iloc[0])
+        factors = {role: group_factor(parts)[1] for role, parts in pdf.groupby("role")}
         rows = []
         for window in sorted(windows):
             used = [0, *range(width - 1 - window, width)]
@@ -180,6 +211,6 @@ def window_errors(samples: DataFrame, windows: Sequence[int], min_fit: int = 250
         min(rows, key=lambda row: row[4])[-1] = True
         return pd.DataFrame(rows, columns=columns)
 
-    series = "source_id long, symbol string"
-    by_role = samples.groupBy(*SERIES_KEYS, "role").applyInPandas(reduce_role, f"{series}, role string, n long, factor array<double>")
-    return by_role.groupBy(*SERIES_KEYS).applyInPandas(compare, f"{series}, window int, n_fit long, val_mse double, test_mse double, chosen boolean")
+    by_role = sample_factors(samples, (*SERIES_KEYS, "role"))
+    schema = "source_id long, symbol string, window int, n_fit long, val_mse double, test_mse double, chosen boolean"
+    return by_role.groupBy(*SERIES_KEYS).applyInPandas(compare, schema)

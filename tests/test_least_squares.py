@@ -90,3 +90,16 @@ def test_without_train_samples_a_pooled_model_scores_nothing(spark, tmp_path):
     jobs.run_pooled_fit(only_test, str(tmp_path))
     model = spark.read.schema(linear.TERM_SCHEMA).parquet(f"{tmp_path}/model")
     assert linear.score_with_terms(only_test, model).count() == 0
+
+
+def test_samples_are_reduced_before_anything_is_sorted_or_shuffled(spark, tmp_path):
+    rows = [(1, "AB"[i % 2], 2018 + i // 150, "fit", RNG.normal(size=3).tolist(), float(i)) for i in range(400)]
+    schema = "source_id long, symbol string, year int, role string, x array<double>, y double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/samples")
+    made = spark.read.parquet(f"{tmp_path}/samples")
+    for df in (least_squares.window_errors(made, [2, 3]),):
+        below = df._jdf.queryExecution().sparkPlan().toString().split("MapInArrow")
+        assert len(below) == 2 and "Sort" not in below[1] and "Exchange" not in below[1]
+    n, factor = least_squares.group_factor(least_squares.sample_factors(made.repartition(5), ["role"]).toPandas())
+    want = np.array([[1, *r[4], r[5]] for r in rows])
+    assert n == 400 and factor.T @ factor == pytest.approx(want.T @ want)
