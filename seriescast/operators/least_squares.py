@@ -144,28 +144,25 @@ def price_samples(windowed: DataFrame) -> DataFrame:
 def walk_forward_models(samples: DataFrame, min_train: int = 250) -> DataFrame:
     """For each series and year with samples, the regression over all its earlier years.
 
-    Samples are reduced once, to one factor per series and year; a year's model
+    Samples are reduced once, to factors per series and year; a year's model
     comes from the factors of the years before it. Years with fewer than
     ``min_train`` earlier samples have none. Columns: the series, ``year``,
     ``n_train`` and ``coefficients``.
     """
 
-    def reduce_year(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        factor = reduce_rows(sample_rows(pdf["x"], pdf["y"]))
-        return pd.DataFrame([(*key, len(pdf), factor.ravel().tolist())], columns=["source_id", "symbol", "year", "n", "factor"])
-
     def fit_years(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         rows, n, before = [], 0, None
-        for year, count, factor in pdf.sort_values("year")[["year", "n", "factor"]].itertuples(index=False):
+        for year, parts in pdf.groupby("year"):
+            count, factor = group_factor(parts)
             if n >= max(min_train, 1):
                 rows.append((*key, year, n, solve_factor(before, n).tolist()))
             before = merge_factors([factor] if before is None else [before, factor])
             n += count
         return pd.DataFrame(rows, columns=["source_id", "symbol", "year", "n_train", "coefficients"])
 
-    series = "source_id long, symbol string, year int"
-    yearly = samples.groupBy(*SERIES_KEYS, "year").applyInPandas(reduce_year, f"{series}, n long, factor array<double>")
-    return yearly.groupBy(*SERIES_KEYS).applyInPandas(fit_years, f"{series}, n_train long, coefficients array<double>")
+    yearly = sample_factors(samples, (*SERIES_KEYS, "year"))
+    schema = "source_id long, symbol string, year int, n_train long, coefficients array<double>"
+    return yearly.groupBy(*SERIES_KEYS).applyInPandas(fit_years, schema)
 
 
 def walk_forward_scores(samples: DataFrame, models: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def test_samples_are_reduced_before_anything_is_sorted_or_shuffled(spark, tmp_pa
     schema = "source_id long, symbol string, year int, role string, x array<double>, y double"
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/samples")
     made = spark.read.parquet(f"{tmp_path}/samples")
-    for df in (least_squares.window_errors(made, [2, 3]),):
+    for df in (least_squares.walk_forward_models(made, 50), least_squares.window_errors(made, [2, 3])):
         below = df._jdf.queryExecution().sparkPlan().toString().split("MapInArrow")
         assert len(below) == 2 and "Sort" not in below[1] and "Exchange" not in below[1]
     n, factor = least_squares.group_factor(least_squares.sample_factors(made.repartition(5), ["role"]).toPandas())
