@@ -58,23 +58,27 @@ def _version_blocks(versions: DataFrame) -> DataFrame:
 
     A block has at most two times ``BLOCK_DAYS`` days, whatever the length of the series.
     """
-    whole_day = Window.partitionBy(*DAY)
-    entry = F.struct("time", "valid_from", "valid_to", "price", F.max_by("price", "version").over(whole_day).alias("final"))
+    final = F.max_by("price", "version").over(Window.partitionBy(*DAY))
+    entry = F.struct("time", "valid_from", "valid_to", "price", (~F.col("price").eqNullSafe(final)).alias("revised"))
     own = F.floor(F.unix_date("time") / F.lit(BLOCK_DAYS)).cast("int")
     spread = versions.select(*SERIES_KEYS, entry.alias("_entry"), F.explode(F.array(own, own + 1)).alias("block"))
     return spread.groupBy(*SERIES_KEYS, "block").agg(F.sort_array(F.collect_list("_entry")).alias("days"))
 
 
 def _known_days(questions: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
-    """Add ``seen``: the latest ``window`` days of the question's block known by ``issued_at`` and before ``target_date``."""
+    """Add ``seen``: the latest ``window`` days of the question's block known by ``issued_at`` and before ``target_date``.
+
+    A day has its ``time``, its ``price`` as known then, and whether that was ``revised`` since.
+    """
 
     def known(day: Column) -> Column:
         in_force = day["valid_to"].isNull() | (day["valid_to"] > F.col("issued_at"))
         return (day["time"] < F.col("target_date")) & (day["valid_from"] <= F.col("issued_at")) & in_force
 
     joined = questions.join(blocks, [*SERIES_KEYS, "block"], "left")
-    seen = F.coalesce(F.filter("days", known), F.array())
-    return joined.withColumn("seen", _last(seen, window)).drop("days")
+    seen = _last(F.coalesce(F.filter("days", known), F.array()), window)
+    day = F.transform(seen, lambda day: F.struct(day["time"].alias("time"), day["price"].alias("price"), day["revised"].alias("revised")))
+    return joined.withColumn("seen", day).drop("days")
 
 
 def _last(days: Column, n: int) -> Column:
@@ -94,22 +98,23 @@ def forecast_inputs_as_known(forecasts: DataFrame, versions: DataFrame, out: str
     through the earlier blocks. Tables between the steps are written under ``out``.
     """
     moment = [*SERIES_KEYS, "target_date", "issued_at"]
-    questions = forecasts.select(*moment).distinct().withColumn("block", _block_before(F.col("target_date")))
+    # Questions carry the ids of their forecasts, so the windows found needn't be shuffled to meet them again.
+    questions = forecasts.groupBy(*moment).agg(F.collect_list("forecast_id").alias("ids")).withColumn("block", _block_before(F.col("target_date")))
     blocks = write_and_read_back(_version_blocks(versions), f"{out}/version_blocks")
     near = write_and_read_back(_known_days(questions, blocks, window), f"{out}/near_windows")
 
     # Every second block holds all earlier days once.
     first = blocks.groupBy(*SERIES_KEYS).agg(F.min("block").alias("_first"))
-    short = near.filter(F.size("seen") < window).drop("seen").join(first, list(SERIES_KEYS))
+    short = near.filter(F.size("seen") < window).drop("seen").join(first, list(SERIES_KEYS), "left")
     back = F.when(F.col("block") >= F.col("_first"), F.sequence("block", "_first", F.lit(-2)))
-    far = _known_days(short.select(*moment, F.explode(back).alias("block")), blocks, window)
-    gathered = far.groupBy(*moment).agg(F.sort_array(F.flatten(F.collect_list("seen"))).alias("seen"))
-    windows = near.filter(F.size("seen") >= window).select(*moment, "seen").unionByName(
-        gathered.select(*moment, _last(F.col("seen"), window).alias("seen"))
+    far = _known_days(short.select(*moment, "ids", F.explode_outer(back).alias("block")), blocks, window)
+    gathered = far.groupBy(*moment).agg(F.any_value("ids").alias("ids"), F.sort_array(F.flatten(F.collect_list("seen"))).alias("seen"))
+    windows = near.filter(F.size("seen") >= window).select(*moment, "ids", "seen").unionByName(
+        gathered.select(*moment, "ids", _last(F.col("seen"), window).alias("seen"))
     )
 
-    found = forecasts.join(windows, moment, "left").withColumn("seen", F.coalesce("seen", F.array()))
-    revised = F.filter("seen", lambda day: ~day["price"].eqNullSafe(day["final"]))
+    found = windows.withColumn("forecast_id", F.explode("ids"))
+    revised = F.filter("seen", lambda day: day["revised"])
     return found.select(
         "forecast_id",
         *SERIES_KEYS,

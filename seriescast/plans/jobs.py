@@ -444,8 +444,7 @@ def forecast_inputs_as_known(spark, root):
     t = Tables(spark, root)
     out = work_dir(spark, "known-inputs")
     history = versions.price_versions(cleaning.clean_lines(*t.quotes()), values=("price",))
-    stored = write_and_read_back(history, f"{out}/price_versions")
-    return versions.forecast_inputs_as_known(t.forecasts, stored, out)
+    return versions.forecast_inputs_as_known(t.forecasts, history, out)
 
 
 def _scored(t: Tables) -> DataFrame:
