@@ -131,17 +131,19 @@ def run_ingest(
 
     Volume and change text are dropped. Returns the clean table as stored at
     ``{out}/clean_lines`` (the audit goes to ``{out}/audit``, failing lines
-    to ``{out}/quarantine``).
+    to ``{out}/quarantine``, all lines with their checks to ``{out}/classified_lines``).
     """
     kept = quote_rows.drop(*cleaning.DROPPED_RAW_COLUMNS)
-    classified = cleaning.classify_lines(kept, instruments).persist()
+    # Stored, not cached: cached lines would be read back by one task for each input split, many times its size.
+    # Only the text of failing lines is still needed.
+    failing = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("date_text", "price_text")}
+    lines = cleaning.classify_lines(kept, instruments).withColumns(failing).drop("open_text", "high_text", "low_text")
+    classified = write_and_read_back(lines, f"{out}/classified_lines")
     known = cleaning.known_from_classified(classified)
     write_table(cleaning.audit_of_lines(known), f"{out}/audit")
     write_table(cleaning.quarantine_from_classified(classified), f"{out}/quarantine")
     clean = cleaning.with_batch(known.filter(F.col("time").isNotNull()), quote_batches)
-    stored = write_and_read_back(series.index_lines(clean), f"{out}/clean_lines")
-    classified.unpersist()
-    return stored
+    return write_and_read_back(series.index_lines(clean), f"{out}/clean_lines")
 
 
 def ingest_quotes(spark, root):

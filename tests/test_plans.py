@@ -43,3 +43,12 @@ def test_sample_preparation_shuffles_once_after_the_daily_reduction(spark):
 def test_first_lines_per_file_are_cut_before_the_shuffle(spark):
     text = plan(jobs.raw_quote_preview(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_ingest_reads_classified_lines_from_storage(spark, monkeypatch, tmp_path):
+    t = jobs.Tables(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(type(t.quote_rows), "persist", None)
+    jobs.run_ingest(*t.quotes(), str(tmp_path))
+    lines = spark.read.parquet(f"{tmp_path}/classified_lines")
+    assert lines.count() == t.quote_rows.count()
+    assert lines.filter("reason is null and date_text is not null").count() == 0
