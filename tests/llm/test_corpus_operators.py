@@ -107,6 +107,22 @@ def test_passages_are_found_whose_seeds_many_unlike_texts_have(spark):
     assert [(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs).collect()] == [(10, 9, 40, 100)]
 
 
+@pytest.mark.parametrize("few, group", [(100, 500), (1, 500), (1, 3)])  # simply joined, compared at once, and in several groups
+def test_passages_are_found_behind_many_texts_with_a_part_of_them(spark, monkeypatch, few, group):
+    monkeypatch.setattr(fuzzy_passages, "FEW", few)
+    monkeypatch.setattr(fuzzy_passages, "GROUP", group)
+    whole = word_list(600, 60)
+    texts = [(i, word_list(610 + i, 40) + (whole[:49] if i % 2 else whole[11:]) + word_list(630 + i, 40)) for i in range(1, 13)]
+    texts += [(13, word_list(650, 40) + whole), (14, whole + word_list(651, 40))]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    assert [(r.doc_id, r.other_id, r.start, r.end) for r in fuzzy_passages.shared_passages(docs).where("doc_id = 14").collect()] == [(14, 13, 0, 60)]
+
+
+def test_texts_that_say_the_same_over_and_over_share_it(spark):
+    docs = spark.createDataFrame([(1, "one and the same " * 30), (2, "one and the same " * 40)], "doc_id long, text string")
+    assert (2, 1) in {(r.doc_id, r.other_id) for r in fuzzy_passages.shared_passages(docs).collect()}
+
+
 def test_names_and_other_columns_of_the_caller_are_respected(spark):
     passage = " ".join(word_list(500, 60))
     rows = [(1, f"{passage} tail", 7, 0), (2, f"head {passage}", 7, 0), (3, "short", 7, 0), (3, f"other {passage}", 7, 0), (None, passage, 7, 0)]
